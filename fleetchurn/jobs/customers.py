@@ -13,13 +13,13 @@ from fleetchurn.sources.store import TableStore
 def customer_features(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Build the 29-column customer feature table and replace the stored one."""
     table = Inputs(spark, source_dir).features(as_of)
-    return TableStore(spark).overwrite(table, "customer_features")
+    return TableStore.for_source(spark, source_dir).overwrite(table, "customer_features")
 
 
 def build_transaction_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """Join every purchase to its card and customer and replace the stored wide table."""
     table = Inputs(spark, source_dir).wide()
-    return TableStore(spark).overwrite(table, "transaction_wide")
+    return TableStore.for_source(spark, source_dir).overwrite(table, "transaction_wide")
 
 
 def total_transaction_value(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ removes them with the storage system's own retention tools.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import time
 import uuid
 from collections.abc import Iterable
@@ -57,6 +58,16 @@ class TableStore:
         self.root = (root or store_root(spark)).rstrip("/")
         ensure_checkpoint_dir(spark)
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, source_dir: str) -> "TableStore":
+        """The store of tables derived from one folder of raw extracts.
+
+        Tables built from different extract folders live in separate
+        namespaces of the session's store, so they never mix.
+        """
+        key = hashlib.md5(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+        return cls(spark, f"{store_root(spark)}/src-{key}")
+
     # ------------------------------------------------------------------ paths
     @property
     def log_path(self) -> str:
