@@ -318,35 +318,49 @@ def density_curve(df: DataFrame, columns: list[str], points: int = 200) -> DataF
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 
-    One aggregate computes the co-moments of each unordered pair; the matrix is
-    then mirrored, so it is exactly symmetric.  NULL when fewer than 2 rows or
-    either column is constant over them; the diagonal is 1 otherwise.
+    Each row's values are exploded into (column_a, column_b) pairs with
+    ``a <= b`` - local work, no shuffle - and one aggregate keyed by the pair
+    (a few hundred groups, combined map-side) collects the co-moments.  Every
+    unordered pair is computed once and mirrored, so the matrix is exactly
+    symmetric.  NULL when fewer than 2 rows or either column is constant over
+    them; the diagonal is 1 otherwise.
     """
-    cols = [F.col(c).cast("double") for c in columns]
-    aggs = []
-    pairs = []
-    for i in range(len(columns)):
-        for j in range(i, len(columns)):
-            pairs.append((i, j))
-            y, x = cols[i], cols[j]
-            aggs += [
-                F.regr_count(y, x).alias(f"n_{i}_{j}"),
-                F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-                F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-                F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-            ]
-    row = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        n, sxx, syy, sxy = (F.col(f"{k}_{i}_{j}") for k in ("n", "sxx", "syy", "sxy"))
-        valid = (n >= 2) & (sxx > 0) & (syy > 0)
-        value = F.when(valid, F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy))
-        value = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), value))
-        entries.append(F.struct(F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"), value.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(columns[j]).alias("a"), F.lit(columns[i]).alias("b"), value.alias("r")))
-    return row.select(F.explode(F.array(*entries)).alias("e")).select(
-        F.col("e.a").alias("column_a"), F.col("e.b").alias("column_b"), F.col("e.r").alias("correlation")
+    values = F.array(
+        *[F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)]
+    )
+    pairs = (
+        df.select(values.alias("vals"))
+        .select("vals", F.explode("vals").alias("a"))
+        .select("a", F.explode("vals").alias("b"))
+        .filter((F.col("a.i") <= F.col("b.i")) & F.col("a.v").isNotNull() & F.col("b.v").isNotNull())
+    )
+    y, x = F.col("a.v"), F.col("b.v")
+    stats = pairs.groupBy(F.col("a.i").alias("i"), F.col("b.i").alias("j")).agg(
+        F.regr_count(y, x).alias("n"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+    )
+    valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(valid, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    ))
+    mirrored = stats.select("i", "j", r.alias("r")).select(
+        F.explode(
+            F.array(
+                F.struct(F.col("i").alias("a"), F.col("j").alias("b"), F.col("r")),
+                F.struct(F.col("j").alias("a"), F.col("i").alias("b"), F.col("r")),
+            )
+        ).alias("e")
+    ).select("e.a", "e.b", "e.r").distinct()
+    spark = df.sparkSession
+    grid = spark.createDataFrame(
+        [(i, j, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)],
+        "a int, b int, column_a string, column_b string",
+    )
+    # the grid is one row per pair of profiled columns: a bounded broadcast
+    return F.broadcast(grid).join(mirrored, ["a", "b"], "left").select(
+        "column_a", "column_b", F.col("r").alias("correlation")
     )
 
 
