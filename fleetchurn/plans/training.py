@@ -21,8 +21,7 @@ ROWS_TABLE = "training_rows"
 PREP_TABLE = "preparation"
 FINAL_MODEL = "churn_model"
 
-# Cross-validation grids searched by the original analysis (forest: 9
-# effective candidates; boosted trees: 162), for full searches.
+# Full cross-validation grids: 9 forest candidates and 162 boosted-tree candidates.
 FOREST_GRID_FULL = {"minInstancesPerNode": [3, 4, 5], "maxDepth": [3, 4, 5]}
 BOOSTED_GRID_FULL = {
     "stepSize": [0.1, 0.2, 0.3],
