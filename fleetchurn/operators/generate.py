@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetchurn.functions.hashing import hash32, pick, uuid_from
 from fleetchurn.functions.timeutil import lit_date, lit_utc_timestamp
+from fleetchurn.operators import skew
 from fleetchurn.operators.indexing import hashed_row_index
 from fleetchurn.sources import schemas
 
@@ -203,7 +204,7 @@ def transaction_dates(purchases: DataFrame, cards: DataFrame, seed: int = 0, as_
         "card_id", F.col("card_status").alias("_status"), F.col("card_start_date").alias("_start"),
         F.col("card_inactive_date").alias("_inactive"), F.col("card_suspend_date").alias("_suspend"),
     )
-    j = purchases.select("transaction_id", "card_id").join(c, "card_id", "left")
+    j = skew.skew_safe_join(purchases.select("transaction_id", "card_id"), c, "card_id", "transaction_id", "left")
     status = F.col("_status")
     end = (
         F.when(status == F.lit("Active"), lit_date(as_of))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetchurn.operators import skew
+
 # Rules in the order they are checked; the first that fails is the reason.
 REASONS = ["unknown_card", "missing_time", "bad_product", "bad_site"]
 
@@ -20,7 +22,7 @@ def with_rejection_reason(purchases: DataFrame, cards: DataFrame, products: Data
     product_types = products.select("product_name", F.col("product_type").alias("_declared_type"))
     site_countries = sites.select("site_id", F.col("site_country").alias("_site_country"))
     j = (
-        purchases.join(known_cards, "card_id", "left")
+        skew.skew_safe_join(purchases, known_cards, "card_id", "transaction_id", "left")
         .join(F.broadcast(product_types), "product_name", "left")
         .join(F.broadcast(site_countries), "site_id", "left")
     )

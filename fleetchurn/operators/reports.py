@@ -21,6 +21,7 @@ from fleetchurn.functions.timeutil import (
     utc_date,
     utc_month_start,
 )
+from fleetchurn.operators.wide import transaction_wide
 from fleetchurn.sources.schemas import ACTIVE, INACTIVE, TRANSACTION_COLUMNS
 
 MICROS_PER_HOUR = 3_600_000_000.0
@@ -223,10 +224,15 @@ def transactions_by_card_status(purchases: DataFrame, cards: DataFrame, status:
     return purchases.join(chosen, "card_id", "left_semi").select(*TRANSACTION_COLUMNS)
 
 
-def transactions_with_churn(wide: DataFrame, features: DataFrame) -> DataFrame:
-    """Every wide purchase row with its customer's churn label."""
-    labels = features.select("customer_id", "churn")
-    return wide.join(labels, "customer_id", "left").select(*wide.columns, "churn")
+def transactions_with_churn(purchases: DataFrame, cards: DataFrame, customers: DataFrame, features: DataFrame) -> DataFrame:
+    """Every wide purchase row with its customer's churn label.
+
+    The label is attached to the customers first (customer grain), so the
+    purchase-grain joins are those of the wide table and no join meets the
+    busiest customer's purchases a second time.
+    """
+    labelled = customers.join(features.select("customer_id", "churn"), "customer_id", "left")
+    return transaction_wide(purchases, cards, labelled, extra_customer_columns=["churn"])
 
 
 def class_balance(features: DataFrame, label: str = "churn") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetchurn.operators import skew
 from fleetchurn.sources.schemas import WIDE_COLUMNS
 
 # Country spellings shortened in the raw extracts, and how reports show them.
@@ -19,7 +20,12 @@ def recode_country(col: Column) -> Column:
     return out
 
 
-def transaction_wide(transactions: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
+def transaction_wide(
+    transactions: DataFrame,
+    cards: DataFrame,
+    customers: DataFrame,
+    extra_customer_columns: list[str] | None = None,
+) -> DataFrame:
     """Join purchases to their card, then to the card's customer (both left joins).
 
     ``transactions`` holds one record per purchase, ``cards`` one row per card and
@@ -27,11 +33,13 @@ def transaction_wide(transactions: DataFrame, cards: DataFrame, customers: DataF
     ``customer_id`` is taken from the customer side, so it is NULL when the card
     or its owner is unknown.  Registered and transaction countries are recoded
     (``UK`` becomes ``United Kingdom``); the head-office country is not.
+    ``extra_customer_columns`` are further columns of ``customers`` appended at
+    the end (a customer-grain label, for instance).
 
-    The card join is the one that meets skew: a single fleet card carries about
-    a tenth of all purchases.  Spark broadcasts the card side when its size
-    statistics allow; otherwise adaptive execution splits the hot card's
-    partition (``spark.sql.adaptive.skewJoin.enabled``).
+    Both joins meet skew: one card carries about a tenth of all purchases and
+    one fleet customer owns many cards.  The hot cards and owners are found in
+    a 1% sample of the purchases and their rows are salted across tasks (see
+    ``fleetchurn.operators.skew``).
     """
     t = transactions.select(
         "transaction_id", "card_id", "product_name", "product_type", "purchase_quantity", "unit",
@@ -43,15 +51,22 @@ def transaction_wide(transactions: DataFrame, cards: DataFrame, customers: DataF
         F.col("customer_id").alias("_owner_id"),
         "card_status", "card_inactive_date", "card_suspend_date",
     )
+    extras = extra_customer_columns or []
     cu = customers.select(
         F.col("customer_id").alias("_cust_id"),
+        *extras,
         "registered_country", "region", "account_manager", "SIC_code",
         F.col("created_date").alias("customer_created_date"),
         "banding", "office_head_quarter", "employee_count", "net_worth_million_dollar",
         "profit_loss_million_dollar", "energy_buying_strength", "transportation_buying_strength",
         "IT_buying_strength", "company_stage", "legal_structure",
     )
-    joined = t.join(c, "card_id", "left").join(cu, F.col("_owner_id") == F.col("_cust_id"), "left")
+    cu = cu.withColumn("_owner_id", F.col("_cust_id"))
+    sample = t.select("card_id").sample(fraction=skew.SAMPLE_FRACTION, seed=17)
+    hot_cards = skew.sampled_hot_keys(sample, "card_id")
+    hot_owners = skew.sampled_hot_keys(sample.join(c.select("card_id", "_owner_id"), "card_id"), "_owner_id")
+    with_card = skew.salted_join(t, c, "card_id", hot_cards, "transaction_id", "left")
+    joined = skew.salted_join(with_card, cu, "_owner_id", hot_owners, "transaction_id", "left")
     return joined.select(
         *[
             F.col("_cust_id").alias("customer_id")
@@ -60,5 +75,6 @@ def transaction_wide(transactions: DataFrame, cards: DataFrame, customers: DataF
             if name in ("registered_country", "transaction_country")
             else F.col(name)
             for name in WIDE_COLUMNS
-        ]
+        ],
+        *extras,
     )
