@@ -22,7 +22,10 @@ def test_salted_join_equals_plain_join(tables, how, hot):
     big, lookup = tables
     plain = big.join(lookup, "card_id", how)
     salted = skew.salted_join(big, lookup, "card_id", hot, "transaction_id", how, salts=8)
-    assert sorted(salted.select(*plain.columns).collect()) == sorted(plain.collect())
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    assert sorted(salted.select(*plain.columns).collect(), key=key) == sorted(plain.collect(), key=key)
 
 
 def test_sampled_hot_keys_find_the_busy_card(tables):
