@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetchurn.operators.indexing import hashed_row_index
+from fleetchurn.operators.quantiles import exact_quantiles
 from fleetchurn.sources.schemas import LOGGED_FEATURES, ONE_HOT_VALUES, PLAIN_PREDICTORS
 
 MONTHLY_AVERAGES = ["avg_mnthly_txn_value", "avg_mnthly_txn_count"]
@@ -39,8 +40,12 @@ def sql_double(value: float) -> str:
 # ---------------------------------------------------------------- trimming
 def quantile_cuts(df: DataFrame, columns: list[str], q: float) -> dict[str, float | None]:
     """The interpolated ``q``-quantile of each column's non-NULL values."""
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), F.lit(q)).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    long = (
+        df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+        .unpivot([], columns, "column_name", "value")
+    )
+    found = exact_quantiles(long, [q])
+    return {c: (found[c][0] if c in found else None) for c in columns}
 
 
 def trim_outliers(df: DataFrame, columns: list[str] | None = None, q: float = 0.95) -> tuple[DataFrame, dict]:

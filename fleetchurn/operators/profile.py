@@ -2,9 +2,10 @@
 
 Per-column statistics unpivot the columns into (column_name, value) rows and
 aggregate by column name: the partial aggregate runs map-side, so each task
-sends at most one partial row per column through the shuffle.  Quantiles use
-Spark's exact ``percentile`` (memory grows with a column's distinct values) or
-``percentile_approx`` for very large tables.  Per-column bounds that a second
+sends at most one partial row per column through the shuffle.  Exact
+quantiles come from ``fleetchurn.operators.quantiles`` (range-partitioned
+value counts, no single-task merge); ``percentile_approx`` serves the
+approximate variant.  Per-column bounds that a second
 pass needs are a one-row-per-column table, broadcast explicitly.
 """
 
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetchurn.operators.quantiles import exact_quantiles
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -104,26 +107,34 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- numeric
+def quartile_table(df: DataFrame, long: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, q1, q2, q3) with exact interpolated quartiles; NULL for all-NULL columns."""
+    q = exact_quantiles(long, [0.25, 0.5, 0.75])
+    rows = [(c, *(q.get(c) or [None, None, None])) for c in columns]
+    return df.sparkSession.createDataFrame(rows, "column_name string, q1 double, q2 double, q3 double")
+
+
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
-    long = unpivot_numeric(df, columns)
+    long = unpivot_numeric(df, columns).checkpoint(eager=True)
     stats = long.groupBy("column_name").agg(
         F.count("value").cast("bigint").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("value").alias("max"),
     )
-    return _all_columns(df, columns, stats).select(
+    # one row per profiled column: a bounded broadcast
+    quartiles = F.broadcast(quartile_table(df, long, columns))
+    return _all_columns(df, columns, stats).join(quartiles, "column_name", "left").select(
         "column_name",
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
+        F.col("q1").alias("q25"),
+        F.col("q2").alias("q50"),
+        F.col("q3").alias("q75"),
         "max",
     )
 
@@ -232,14 +243,9 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
 
 def box_stats(df: DataFrame, columns: list[str], whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (furthest values within the fences) and outlier count."""
-    long = unpivot_numeric(df, columns)
-    quart = long.groupBy("column_name").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")
-    ).select(
-        "column_name",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+    long = unpivot_numeric(df, columns).checkpoint(eager=True)
+    quart = quartile_table(df, long, columns).select(
+        "column_name", F.col("q1"), F.col("q2").alias("median"), F.col("q3")
     )
     fences = quart.select(
         "*",
@@ -256,7 +262,7 @@ def box_stats(df: DataFrame, columns: list[str], whisker: float = 1.5) -> DataFr
             F.count_if((F.col("value") < F.col("_lf")) | (F.col("value") > F.col("_uf"))).cast("bigint").alias("outliers"),
         )
     )
-    return _all_columns(df, columns, quart.join(tails, "column_name")).select(
+    return quart.join(tails, "column_name", "left").select(
         "column_name", "q1", "median", "q3", "lower_whisker", "upper_whisker",
         F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"),
     )

@@ -35,18 +35,30 @@ def require_present(df: DataFrame, column: str, table: str) -> None:
         raise RejectedRows(f"{table}: rows without {column}")
 
 
+def _load_with_rejects(store: TableStore, raw_rows: DataFrame, kept: DataFrame, key: str, table: str) -> DataFrame:
+    """Replace ``table`` with ``kept`` and ``<table>_rejected`` with the rows lacking ``key``, in one commit."""
+    kept_path = store.write_files(kept, table)
+    rejected_path = store.write_files(raw_rows.filter(F.col(key).isNull()), f"{table}_rejected")
+    store.commit([(table, kept_path, "overwrite"), (f"{table}_rejected", rejected_path, "overwrite")])
+    return store.spark.read.parquet(kept_path)
+
+
 def load_customer_master(spark: SparkSession, source_dir: str, store: TableStore, table: str = CUSTOMERS_TABLE) -> DataFrame:
-    """One current row per customer, all 19 columns unchanged, replacing the stored table."""
+    """One current row per customer, all 19 columns unchanged, replacing the stored table.
+
+    Rows without a customer id are set aside in ``<table>_rejected``.
+    """
     customers = raw.customers(spark, source_dir)
-    require_present(customers, "customer_id", "fleet_customers")
-    return store.overwrite(dedup.current_customers(customers), table)
+    return _load_with_rejects(store, customers, dedup.current_customers(customers), "customer_id", table)
 
 
 def load_card_master(spark: SparkSession, source_dir: str, store: TableStore, table: str = CARDS_TABLE) -> DataFrame:
-    """One row per card, all 12 columns unchanged, replacing the stored table."""
+    """One row per card, all 12 columns unchanged, replacing the stored table.
+
+    Rows without a card id are set aside in ``<table>_rejected``.
+    """
     cards = raw.cards(spark, source_dir)
-    require_present(cards, "card_id", "fuel_cards")
-    return store.overwrite(dedup.unique_cards(cards), table)
+    return _load_with_rejects(store, cards, dedup.unique_cards(cards), "card_id", table)
 
 
 def _batch_tag(prefix: str, first: _dt.date, last: _dt.date) -> str:

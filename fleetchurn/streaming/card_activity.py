@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetchurn.sources.store import TableStore
-from fleetchurn.streaming.common import checkpoint_location, run_to_end
+from fleetchurn.streaming.common import checkpoint_location, run_to_end, use_rocksdb_state
 
 ACTIVITY_TABLE = "card_activity"
 ACTIVITY_SCHEMA = T.StructType(
@@ -26,11 +26,14 @@ def stream_card_activity(store: TableStore, stream: DataFrame, name: str = "card
 
     The streaming query drops re-delivered ids (``dropDuplicates`` keeps every
     id seen in its state store) and aggregates per card with the state kept in
-    the checkpoint, so the totals survive restarts.  The aggregate is partial
+    the checkpoint, so the totals survive restarts.  The id set grows with the
+    data, so the state lives in RocksDB on local disk rather than in executor
+    memory.  The aggregate is partial
     before the shuffle, so the busiest card is combined map-side and holds up
     no other card.  Each micro-batch's updated cards replace their stored rows.
     """
     prefix = f"stream-{name}"
+    use_rocksdb_state(stream.sparkSession)
     per_card = (
         stream.dropDuplicates(["transaction_id"])
         .groupBy("card_id")
