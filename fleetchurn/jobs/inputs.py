@@ -65,7 +65,7 @@ class Inputs:
         return raw.countries(self.spark, self.source_dir)
 
     def wide(self) -> DataFrame:
-        return wide.transaction_wide(self.purchases, self.cards, self.customers)
+        return wide.transaction_wide(self.purchases, self.cards, self.customers, sample_source=self.raw_transactions)
 
     def activity(self) -> DataFrame:
         return features.activity_from_purchases(self.purchases, self.cards, self.customers)

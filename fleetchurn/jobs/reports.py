@@ -67,7 +67,7 @@ def transactions_by_card_status(spark: SparkSession, source_dir: str, status: st
 def transactions_with_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every wide purchase row with its customer's churn label."""
     i = Inputs(spark, source_dir)
-    return reports.transactions_with_churn(i.purchases, i.cards, i.customers, i.features())
+    return reports.transactions_with_churn(i.purchases, i.cards, i.customers, i.features(), sample_source=i.raw_transactions)
 
 
 def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -198,13 +198,21 @@ def card_lifecycle_dates(cards: DataFrame, customers: DataFrame, seed: int = 0,
     )
 
 
-def transaction_dates(purchases: DataFrame, cards: DataFrame, seed: int = 0, as_of=_dt.date(2026, 1, 1)) -> DataFrame:
+def transaction_dates(
+    purchases: DataFrame,
+    cards: DataFrame,
+    seed: int = 0,
+    as_of=_dt.date(2026, 1, 1),
+    sample_source: DataFrame | None = None,
+) -> DataFrame:
     """A seeded purchase day (midnight UTC) within the period the card was usable."""
     c = cards.select(
         "card_id", F.col("card_status").alias("_status"), F.col("card_start_date").alias("_start"),
         F.col("card_inactive_date").alias("_inactive"), F.col("card_suspend_date").alias("_suspend"),
     )
-    j = skew.skew_safe_join(purchases.select("transaction_id", "card_id"), c, "card_id", "transaction_id", "left")
+    j = skew.skew_safe_join(
+        purchases.select("transaction_id", "card_id"), c, "card_id", "transaction_id", "left", sample_source=sample_source
+    )
     status = F.col("_status")
     end = (
         F.when(status == F.lit("Active"), lit_date(as_of))

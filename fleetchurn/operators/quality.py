@@ -11,7 +11,9 @@ from fleetchurn.operators import skew
 REASONS = ["unknown_card", "missing_time", "bad_product", "bad_site"]
 
 
-def with_rejection_reason(purchases: DataFrame, cards: DataFrame, products: DataFrame, sites: DataFrame) -> DataFrame:
+def with_rejection_reason(
+    purchases: DataFrame, cards: DataFrame, products: DataFrame, sites: DataFrame, sample_source: DataFrame | None = None
+) -> DataFrame:
     """Purchases with a ``reason`` column: the first failed rule, NULL when valid.
 
     Products and sites are fixed reference tables, so they are broadcast; the
@@ -22,7 +24,7 @@ def with_rejection_reason(purchases: DataFrame, cards: DataFrame, products: Data
     product_types = products.select("product_name", F.col("product_type").alias("_declared_type"))
     site_countries = sites.select("site_id", F.col("site_country").alias("_site_country"))
     j = (
-        skew.skew_safe_join(purchases, known_cards, "card_id", "transaction_id", "left")
+        skew.skew_safe_join(purchases, known_cards, "card_id", "transaction_id", "left", sample_source=sample_source)
         .join(F.broadcast(product_types), "product_name", "left")
         .join(F.broadcast(site_countries), "site_id", "left")
     )

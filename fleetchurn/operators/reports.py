@@ -224,7 +224,9 @@ def transactions_by_card_status(purchases: DataFrame, cards: DataFrame, status:
     return purchases.join(chosen, "card_id", "left_semi").select(*TRANSACTION_COLUMNS)
 
 
-def transactions_with_churn(purchases: DataFrame, cards: DataFrame, customers: DataFrame, features: DataFrame) -> DataFrame:
+def transactions_with_churn(
+    purchases: DataFrame, cards: DataFrame, customers: DataFrame, features: DataFrame, sample_source: DataFrame | None = None
+) -> DataFrame:
     """Every wide purchase row with its customer's churn label.
 
     The label is attached to the customers first (customer grain), so the
@@ -232,7 +234,7 @@ def transactions_with_churn(purchases: DataFrame, cards: DataFrame, customers: D
     busiest customer's purchases a second time.
     """
     labelled = customers.join(features.select("customer_id", "churn"), "customer_id", "left")
-    return transaction_wide(purchases, cards, labelled, extra_customer_columns=["churn"])
+    return transaction_wide(purchases, cards, labelled, extra_customer_columns=["churn"], sample_source=sample_source)
 
 
 def class_balance(features: DataFrame, label: str = "churn") -> DataFrame:

@@ -32,13 +32,28 @@ SALTS = 64
 
 def sampled_hot_keys(sample: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS) -> list:
     """Keys whose share of ``sample`` exceeds ``1 / max_hot_keys`` (and that appear often enough to matter)."""
-    counts = sample.filter(F.col(key).isNotNull()).groupBy(key).count()
+    return sampled_hot_keys_by_column(sample, [key], max_hot_keys)[key]
+
+
+def sampled_hot_keys_by_column(sample: DataFrame, keys: list[str], max_hot_keys: int = MAX_HOT_KEYS) -> dict[str, list]:
+    """For each column of ``keys``, its values whose share of ``sample`` exceeds ``1 / max_hot_keys``.
+
+    One count and one ``cube`` aggregate over the sample; at most
+    ``max_hot_keys`` values per column can pass, so what is collected is bounded.
+    """
     total = sample.count()
+    found: dict[str, list] = {k: [] for k in keys}
     if total == 0:
-        return []
+        return found
     limit = max(total / float(max_hot_keys), float(MIN_SAMPLED_ROWS))
-    # at most max_hot_keys keys can each hold more than 1 / max_hot_keys of the sample
-    return [r[key] for r in counts.filter(F.col("count") > F.lit(limit)).collect()]
+    grouped = sample.cube(*keys).agg(F.count(F.lit(1)).alias("_n"), *[F.grouping(k).alias(f"_g_{k}") for k in keys])
+    rows = grouped.filter(F.col("_n") > F.lit(limit)).collect()
+    for r in rows:
+        for k in keys:
+            alone = r[f"_g_{k}"] == 0 and all(r[f"_g_{o}"] == 1 for o in keys if o != k)
+            if alone and r[k] is not None:
+                found[k].append(r[k])
+    return found
 
 
 def salted_join(
@@ -75,9 +90,16 @@ def skew_safe_join(
     key: str,
     spread: str,
     how: str = "left",
+    sample_source: DataFrame | None = None,
     fraction: float = SAMPLE_FRACTION,
     seed: int = 17,
 ) -> DataFrame:
-    """``big.join(lookup, key, how)`` with ``big``'s hot keys found by sampling and salted."""
-    hot = sampled_hot_keys(big.select(key).sample(fraction=fraction, seed=seed), key)
+    """``big.join(lookup, key, how)`` with hot keys found by sampling and salted.
+
+    ``sample_source`` (default ``big``) is where the key shares are sampled;
+    passing the raw scan behind ``big`` keeps the sample from recomputing
+    ``big``'s own shuffles.
+    """
+    source = big if sample_source is None else sample_source
+    hot = sampled_hot_keys(source.select(key).sample(fraction=fraction, seed=seed), key)
     return salted_join(big, lookup, key, hot, spread, how)

@@ -25,6 +25,7 @@ def transaction_wide(
     cards: DataFrame,
     customers: DataFrame,
     extra_customer_columns: list[str] | None = None,
+    sample_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join purchases to their card, then to the card's customer (both left joins).
 
@@ -34,7 +35,9 @@ def transaction_wide(
     or its owner is unknown.  Registered and transaction countries are recoded
     (``UK`` becomes ``United Kingdom``); the head-office country is not.
     ``extra_customer_columns`` are further columns of ``customers`` appended at
-    the end (a customer-grain label, for instance).
+    the end (a customer-grain label, for instance).  ``sample_source`` is the
+    table the hot keys are sampled from (default ``transactions``); the raw
+    purchase scan keeps the sample clear of the de-duplication shuffle.
 
     Both joins meet skew: one card carries about a tenth of all purchases and
     one fleet customer owns many cards.  The hot cards and owners are found in
@@ -62,9 +65,12 @@ def transaction_wide(
         "IT_buying_strength", "company_stage", "legal_structure",
     )
     cu = cu.withColumn("_owner_id", F.col("_cust_id"))
-    sample = t.select("card_id").sample(fraction=skew.SAMPLE_FRACTION, seed=17)
-    hot_cards = skew.sampled_hot_keys(sample, "card_id")
-    hot_owners = skew.sampled_hot_keys(sample.join(c.select("card_id", "_owner_id"), "card_id"), "_owner_id")
+    source = transactions if sample_source is None else sample_source
+    sample = source.select("card_id").sample(fraction=skew.SAMPLE_FRACTION, seed=17)
+    hot = skew.sampled_hot_keys_by_column(
+        sample.join(c.select("card_id", "_owner_id"), "card_id", "left"), ["card_id", "_owner_id"]
+    )
+    hot_cards, hot_owners = hot["card_id"], hot["_owner_id"]
     with_card = skew.salted_join(t, c, "card_id", hot_cards, "transaction_id", "left")
     joined = skew.salted_join(with_card, cu, "_owner_id", hot_owners, "transaction_id", "left")
     return joined.select(

@@ -123,9 +123,10 @@ def quarantine_invalid_transactions(
     spark: SparkSession, source_dir: str, store: TableStore
 ) -> DataFrame:
     """Split first deliveries into clean and quarantined records, stored in one commit."""
-    purchases = dedup.first_deliveries(raw.transactions(spark, source_dir))
+    records = raw.transactions(spark, source_dir)
     checked = quality.with_rejection_reason(
-        purchases, raw.cards(spark, source_dir), raw.products(spark, source_dir), raw.sites(spark, source_dir)
+        dedup.first_deliveries(records), raw.cards(spark, source_dir), raw.products(spark, source_dir),
+        raw.sites(spark, source_dir), sample_source=records,
     )
     checked = checked.checkpoint(eager=True)
     clean = checked.filter(F.col("reason").isNull()).select(*schemas.TRANSACTION_COLUMNS)
@@ -145,6 +146,7 @@ def dated_cards(spark: SparkSession, source_dir: str, store: TableStore, seed: i
 
 def dated_transactions(spark: SparkSession, source_dir: str, store: TableStore, seed: int = 0, as_of=_dt.date(2026, 1, 1)) -> DataFrame:
     """Replace the stored transaction table with one whose purchase days are derived."""
-    purchases = dedup.first_deliveries(raw.transactions(spark, source_dir))
+    records = raw.transactions(spark, source_dir)
     cards = dedup.unique_cards(raw.cards(spark, source_dir))
-    return store.overwrite(generate.transaction_dates(purchases, cards, seed, as_of), "dated_transactions")
+    dated = generate.transaction_dates(dedup.first_deliveries(records), cards, seed, as_of, sample_source=records)
+    return store.overwrite(dated, "dated_transactions")
