@@ -126,31 +126,26 @@ def activity_from_wide(wide: DataFrame) -> DataFrame:
     )
 
 
-def _per_customer_cards(activity: DataFrame) -> DataFrame:
-    per_card = activity.groupBy("customer_id", "card_id", "card_status").agg(
-        *[F.sum(c).alias(c) for c in ACTIVITY_SUMS]
-    )
-    return per_card.groupBy("customer_id").agg(
+def _per_customer(activity: DataFrame) -> DataFrame:
+    """Totals, purchasing-card counts by status, sites and product counts per customer.
+
+    One aggregate over the activity rows, so the purchases behind them are
+    read once; the distinct counts expand only the small activity table.
+    """
+    status = F.col("card_status")
+    return activity.groupBy("customer_id").agg(
         F.sum("txn_count").cast("bigint").alias("total_txn_count"),
         F.sum("amount").cast("bigint").alias("total_transaction_value"),
-        F.count("card_id").cast("bigint").alias("total_card_count"),
-        F.count_if(F.col("card_status") == F.lit(ACTIVE)).cast("bigint").alias("active_card_count"),
-        F.count_if(F.col("card_status") == F.lit(INACTIVE)).cast("bigint").alias("inactive_card_count"),
-        F.count_if(F.col("card_status") == F.lit(SUSPENDED)).cast("bigint").alias("suspended_card_count"),
+        F.count_distinct("card_id").cast("bigint").alias("total_card_count"),
+        F.count_distinct(F.when(status == F.lit(ACTIVE), F.col("card_id"))).cast("bigint").alias("active_card_count"),
+        F.count_distinct(F.when(status == F.lit(INACTIVE), F.col("card_id"))).cast("bigint").alias("inactive_card_count"),
+        F.count_distinct(F.when(status == F.lit(SUSPENDED), F.col("card_id"))).cast("bigint").alias("suspended_card_count"),
+        # a NULL site counts as one value of its own
+        (F.count_distinct("site_id") + F.max(F.col("site_id").isNull().cast("int"))).cast("bigint").alias("visiting_site_count"),
         *[F.sum(f"{t}_n").cast("bigint").alias(f"{t}_txn_cnt") for t in PRODUCT_TYPES],
     )
 
 
-def _per_customer_sites(activity: DataFrame) -> DataFrame:
-    # distinct (customer, site) pairs keep a NULL site as one value of its own
-    return (
-        activity.select("customer_id", "site_id")
-        .distinct()
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("visiting_site_count"))
-    )
-
-
 def total_transaction_value(activity: DataFrame) -> DataFrame:
     """Sum of purchase amounts per customer."""
     return activity.groupBy("customer_id").agg(
@@ -167,7 +162,7 @@ def total_transaction_count(activity: DataFrame) -> DataFrame:
 
 def card_counts(activity: DataFrame) -> DataFrame:
     """Distinct purchasing cards per customer, overall and per status."""
-    return _per_customer_cards(activity).select(
+    return _per_customer(activity).select(
         "customer_id", "total_card_count", "active_card_count", "inactive_card_count",
         "suspended_card_count",
     )
@@ -175,7 +170,7 @@ def card_counts(activity: DataFrame) -> DataFrame:
 
 def site_count(activity: DataFrame) -> DataFrame:
     """Distinct sites visited per customer; a NULL site counts as one value."""
-    return _per_customer_sites(activity)
+    return _per_customer(activity).select("customer_id", "visiting_site_count")
 
 
 def product_type_pivot(activity: DataFrame) -> DataFrame:
@@ -200,10 +195,8 @@ def customer_profile(customers: DataFrame) -> DataFrame:
 
 def base_features(activity: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """All feature columns except ``importance_score``, one row per active customer."""
-    cards_part = _per_customer_cards(activity)
-    sites_part = _per_customer_sites(activity)
     profile = customer_profile(customers)
-    joined = profile.join(cards_part, "customer_id").join(sites_part, "customer_id")
+    joined = profile.join(_per_customer(activity), "customer_id")
     age = age_months(F.col("customer_created_date"), as_of)
     return (
         joined.withColumn("age_months", age)
