@@ -33,6 +33,8 @@ def entity_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_entities_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write one JSON document per entity, one folder per entity type, and return them."""
     i, features, card_products = _parts(spark, source_dir)
+    # vertices and edges both read the (card, product) rows: compute them once
+    card_products = card_products.checkpoint(eager=True)
     vertices = graph.entity_vertices(features, card_products, i.products, i.customers)
     edges = graph.entity_edges(features, card_products, i.products)
     documents = graph.entity_documents(vertices, edges, features)

@@ -78,23 +78,32 @@ def entity_vertices(features: DataFrame, card_products_df: DataFrame, products:
 
 
 def entity_edges(features: DataFrame, card_products_df: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct owns, belongs_to and purchases edges."""
-    owns = card_products_df.select(
-        F.lit("Customer").alias("src_type"), F.col("customer_id").alias("src_id"),
-        F.lit("owns").alias("relationship"), F.lit("Card").alias("dst_type"), F.col("card_id").alias("dst_id"),
-    )
+    """Distinct owns, belongs_to and purchases edges.
+
+    Owns and purchases edges both come from one pass over the (card, product)
+    rows: each row yields its owns edge and, when the product is listed, its
+    purchases edge.
+    """
+    # the product list is a fixed reference table: a bounded broadcast
+    listed = card_products_df.join(F.broadcast(products.select("product_name", "product_id")), "product_name", "left")
+
+    def edge(src_type, src_id, rel, dst_type, dst_id):
+        return F.struct(
+            F.lit(src_type).alias("src_type"), src_id.alias("src_id"), F.lit(rel).alias("relationship"),
+            F.lit(dst_type).alias("dst_type"), dst_id.alias("dst_id"),
+        )
+
+    owns = edge("Customer", F.col("customer_id"), "owns", "Card", F.col("card_id"))
+    buys = edge("Card", F.col("card_id"), "purchases", "Product", F.col("product_id").cast("string"))
+    card_edges = listed.select(
+        F.explode(F.array(owns, F.when(F.col("product_id").isNotNull(), buys))).alias("e")
+    ).filter(F.col("e").isNotNull()).select("e.*")
     belongs = features.filter(F.col("registered_country").isNotNull()).select(
         F.lit("Customer").alias("src_type"), F.col("customer_id").alias("src_id"),
         F.lit("belongs_to").alias("relationship"), F.lit("Country").alias("dst_type"),
         F.col("registered_country").alias("dst_id"),
     )
-    # the product list is a fixed reference table: a bounded broadcast
-    buys = card_products_df.join(F.broadcast(products.select("product_name", "product_id")), "product_name").select(
-        F.lit("Card").alias("src_type"), F.col("card_id").alias("src_id"),
-        F.lit("purchases").alias("relationship"), F.lit("Product").alias("dst_type"),
-        F.col("product_id").cast("string").alias("dst_id"),
-    )
-    return owns.unionByName(belongs).unionByName(buys).distinct()
+    return card_edges.unionByName(belongs).distinct()
 
 
 def entity_telemetry(features: DataFrame) -> DataFrame:
