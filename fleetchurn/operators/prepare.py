@@ -251,25 +251,3 @@ def fit_preparation(train: DataFrame, vocabulary: dict[str, list[str]] | None =
     stats = mean_and_deviation(train, unscaled.raw_sql())
     unscaled.stats = {k: [m, s] for k, (m, s) in stats.items()}
     return unscaled
-
-
-def training_table(
-    features: DataFrame,
-    trim_columns: list[str] | None = None,
-    q: float = 0.95,
-    test: float = 0.3,
-    seed: int = 100,
-) -> tuple[DataFrame, DataFrame, Preparation]:
-    """Trim, split, log, encode and scale the feature table.
-
-    Returns (model-ready table, the trimmed feature rows with their split, the
-    fitted preparation).  Everything is fitted on 'train' rows only.
-    """
-    trimmed, cuts = trim_outliers(features, trim_columns, q)
-    split = stratified_split(trimmed, test=test, seed=seed)
-    prep = fit_preparation(split.filter(F.col("split") == "train"), trim_cuts=cuts)
-    label = F.when(F.col("churn") == F.lit("Y"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label")
-    table = split.select(
-        "customer_id", "split", label, *[F.expr(e).alias(n) for n, e in prep.scaled_sql().items()]
-    )
-    return table, split, prep

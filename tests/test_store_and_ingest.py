@@ -78,3 +78,21 @@ def test_quarantine_partitions_ids(spark, sf001, store):
     assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {
         "unknown_card", "missing_time", "bad_product", "bad_site"
     }
+
+
+def test_rows_without_a_key_are_set_aside(spark, store, tmp_path):
+    from tests.fixtures import customer, frame
+    from fleetchurn.sources import schemas
+    import datetime as dt
+
+    # made-up extract: one customer twice (two versions) and one row without an id
+    rows = [
+        customer("a", "Poland", dt.date(2024, 1, 1), (1, 2, 3), "stable"),
+        customer("a", "Poland", dt.date(2024, 1, 1), (1, 2, 3), "growing", update_timestamp=dt.datetime(2024, 2, 1)),
+        customer(None, "Poland", dt.date(2024, 1, 1), (1, 2, 3), "stable"),
+    ]
+    folder = tmp_path / "extract"
+    frame(spark, rows, schemas.CUSTOMERS).write.parquet(str(folder / "fleet_customers.parquet"))
+    loaded = ingest.load_customer_master(spark, str(folder), store)
+    assert [(r.customer_id, r.company_stage) for r in loaded.collect()] == [("a", "growing")]
+    assert store.read("customers_rejected").count() == 1
