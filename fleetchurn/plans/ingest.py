@@ -103,6 +103,7 @@ def append_transaction_batches(
     """
     prefix = f"batch-{table}"
     records = records.withColumn("_load_date", utc_date(F.col("insert_timestamp")))
+    # the distinct load days: bounded by the calendar, not by the data volume
     days = sorted(r["_load_date"] for r in records.select("_load_date").distinct().collect() if r["_load_date"] is not None)
     done = committed_days(store, prefix)
     pending = [d for d in days if d not in done]
