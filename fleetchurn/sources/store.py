@@ -56,6 +56,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or store_root(spark)).rstrip("/")
+        self._cache: list | None = None
         ensure_checkpoint_dir(spark)
 
     @classmethod
@@ -78,40 +79,37 @@ class TableStore:
         return f"{self.root}/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
     # ------------------------------------------------------------------ log
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
+    def _log_rows(self) -> list[tuple[int, str | None, list[tuple[str, str, str]]]]:
+        """All commits as (seq, tag, [(table, path, mode)]), oldest first.
+
+        The log is commit metadata only, read with one job and kept until this
+        store commits again.
+        """
+        if self._cache is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
+            except Exception:
+                rows = []
+            self._cache = sorted(
+                (r["seq"], r["tag"], [(e["table_name"], e["path"], e["mode"]) for e in r["entries"]]) for r in rows
+            )
+        return self._cache
+
+    def refresh(self) -> None:
+        """Forget the cached log, so commits by other writers become visible."""
+        self._cache = None
 
     def _entries(self, name: str) -> list[tuple[int, str, str]]:
         """(seq, path, mode) of every committed version of ``name``, oldest first."""
-        log = self._log()
-        if log is None:
-            return []
-        rows = (
-            log.select("seq", F.explode("entries").alias("e"))
-            .filter(F.col("e.table_name") == name)
-            .select("seq", "e.path", "e.mode")
-            .orderBy("seq")
-            .collect()
-        )
-        return [(r["seq"], r["path"], r["mode"]) for r in rows]
+        return [(seq, p, m) for seq, _, entries in self._log_rows() for t, p, m in entries if t == name]
 
     def has_tag(self, tag: str) -> bool:
         """Whether a commit with this tag is already in the log."""
-        log = self._log()
-        if log is None:
-            return False
-        return bool(log.filter(F.col("tag") == tag).limit(1).collect())
+        return any(t == tag for _, t, _ in self._log_rows())
 
     def tags(self, prefix: str = "") -> set[str]:
         """All committed tags that start with ``prefix``."""
-        log = self._log()
-        if log is None:
-            return set()
-        rows = log.filter(F.col("tag").startswith(prefix)).select("tag").distinct().collect()
-        return {r["tag"] for r in rows}
+        return {t for _, t, _ in self._log_rows() if t is not None and t.startswith(prefix)}
 
     def commit(self, entries: Iterable[tuple[str, str, str]], tag: str | None = None) -> None:
         """Atomically publish already written folders as (table, path, mode) entries.
@@ -128,6 +126,7 @@ class TableStore:
         self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
+        self._cache = None
 
     # ------------------------------------------------------------------ tables
     def write_files(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
