@@ -23,6 +23,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ _MASK = np.uint64((1 << PRECISION) - 1)
 #: UTF-8 bytes of text per partition, and so per file.
 FILE_BYTES = 32 << 20
 #: Words remembered per worker.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 FORMAT = (
     "part int, block int, doc_ids array<long>, lengths array<long>, first_token long, tokens long, crc32 long, "
@@ -117,8 +118,8 @@ def decode(
 class WordEncoder:
     """Token ids of texts as the tokenizers library gives them, remembering words.
 
-    For tokenizers that drop white space, each word's ids do not depend on its
-    neighbours.  Texts beyond Latin-1, or with special tokens or control
+    For tokenizers that drop white space and case, each word's ids do not depend
+    on its neighbours or capitals.  Texts beyond Latin-1, or with special tokens or control
     characters that count as space in some places only, go to the library whole.
     """
 
@@ -127,36 +128,67 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
-        probe = self._library(["a b c\nd", "a", "b", "c", "d"])
-        self._splits = probe[0] == b"".join(probe[1:])
+        joined, lower, upper, *apart = map(self._library, ["a b c\nd", "word", "Word", "a", "b", "c", "d"])
+        self._splits = joined.tolist() == np.concatenate(apart).tolist() and lower.tolist() == upper.tolist()
+
+    def _library(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in one call, and tell their ids apart by their places."""
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        begins = np.cumsum([0, *(len(w) + 1 for w in words)])
+        firsts = np.fromiter((first for first, _ in found.offsets), dtype=np.int64, count=len(found.ids))
+        cuts = (np.searchsorted(firsts, begins) * 4).tolist()
+        self._known.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+
+    def _plain(self, text: str) -> bool:
+        return self._splits and (text.isascii() or max(text) <= "\xff") and not self._whole.search(text)
+
+    def _by_words(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of plain texts: each distinct word is looked up once, the rest is array work."""
+        split = pc.utf8_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string())))
+        words = split.flatten()
+        full = pc.not_equal(words, "")  # around leading and trailing space
+        numbered = words.filter(full).dictionary_encode()
+        distinct, which = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
+        new = [w for w in distinct if w not in self._known]
+        if len(self._known) + len(new) > REMEMBERED:
+            self._known.clear()
+            new = distinct
+        if new:
+            self._learn(new)
+        ids = [self._known[w] for w in distinct]
+        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        starts = np.cumsum(lengths) - lengths
+        each = lengths[which]
+        ends = np.cumsum(each)
+        total = int(ends[-1]) if len(ends) else 0
+        tokens = np.frombuffer(b"".join(ids), dtype="<u4")[np.repeat(starts[which] - ends + each, each) + np.arange(total)]
+        # words, then tokens, up to the end of each text
+        until = np.r_[0, np.cumsum(full.to_numpy(zero_copy_only=False))][split.offsets.to_numpy()[1:]]
+        return np.split(tokens, np.r_[0, ends][until][:-1])
+
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+        for group in _by_length(texts):
+            plain = [self._plain(t) for t in group]
+            found = iter(self._by_words([t for t, p in zip(group, plain, strict=True) if p]) if any(plain) else [])
+            for text, is_plain in zip(group, plain, strict=True):
+                yield next(found) if is_plain else self._library(text.encode("utf-8", "replace").decode())
 
-    def _library(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        out: list[bytes] = []
-        known = self._known
-        for text in texts:
-            text = text or ""
-            try:
-                text.encode("latin-1")
-                plain = self._splits and not self._whole.search(text)
-            except UnicodeEncodeError:
-                plain = False
-            if not plain:
-                out += self._library([text.encode("utf-8", "replace").decode()])
-                continue
-            words = text.split()
-            new = list({w for w in words if w not in known})
-            if new:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    new = list(set(words))
-                known.update(zip(new, self._library(new), strict=True))
-            out.append(b"".join(map(known.__getitem__, words)))
-        return out
+def _by_length(texts: list[str | None]) -> Iterator[list[str]]:
+    """The texts in groups of a few million characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size > 4_000_000:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 @cache
@@ -165,10 +197,11 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _block_rows(part: int, ids: list[bytes], doc_ids: list[int]) -> Iterator[dict]:
+def _block_rows(part: int, tokens: np.ndarray, lengths: list[int], doc_ids: list[int]) -> Iterator[dict]:
     """The table row (block -1) and the block rows of one partition."""
-    tokens = np.frombuffer(b"".join(ids), dtype="<u4")
     symbols, frequencies = frequency_table(tokens)
+    place_of = np.zeros(int(symbols[-1]) + 1, dtype=np.int32)
+    place_of[symbols] = np.arange(len(symbols))
     empty = {"doc_ids": [], "lengths": [], "first_token": 0, "crc32": 0, "code": b"", "states": b"", "places": []}
     yield {
         **empty,
@@ -178,14 +211,13 @@ def _block_rows(part: int, ids: list[bytes], doc_ids: list[int]) -> Iterator[dic
         "symbols": zlib.compress(np.diff(symbols, prepend=np.uint32(0)).tobytes()),
         "frequencies": zlib.compress(frequencies.tobytes()),
     }
-    lengths = [len(x) // 4 for x in ids]
     first = block = begin = size = 0
     for k, length in enumerate(lengths):
         size += length
         if size < BLOCK_TOKENS and k + 1 < len(lengths):
             continue
         own = tokens[first : first + size]
-        words, states, places = encode(np.searchsorted(symbols, own), frequencies)
+        words, states, places = encode(place_of[own], frequencies)
         yield {
             "part": part,
             "block": block,
@@ -226,15 +258,17 @@ def write_tokens(
             *[(c, pa.binary()) for c in ("symbols", "frequencies")],
         ]
     )
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype="<u4")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, doc_ids = [], []
         for batch in batches:
-            ids += [x + end for x in _encoder(tokenizer_file).encode(batch.column("text").to_pylist())]
+            for own in _encoder(tokenizer_file).encode(batch.column("text").to_pylist()):
+                ids += [own, end]
             doc_ids += batch.column("doc_id").to_pylist()
         if ids:
-            for row in _block_rows(TaskContext.get().partitionId(), ids, doc_ids):
+            lengths = [len(own) + 1 for own in ids[::2]]
+            for row in _block_rows(TaskContext.get().partitionId(), np.concatenate(ids), lengths, doc_ids):
                 yield pa.RecordBatch.from_pylist([row], schema=schema)
 
     ordered = rows.repartitionByRange(int(size // FILE_BYTES) + 1, "doc_id").sortWithinPartitions("doc_id")
