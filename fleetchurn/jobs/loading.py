@@ -98,8 +98,7 @@ def incremental_customer_features(spark: SparkSession, source_dir: str, cutoff=I
 
 
 def churn_refresh_run(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
-    """Run the whole refresh for today, resuming if a previous run stopped."""
-    now = run_ts or _dt.datetime.now(tz=_dt.timezone.utc).replace(microsecond=0)
+    """Run the whole refresh for today, or continue a run that stopped."""
     store = _store(spark, source_dir)
     model = training.saved_final_model(spark, store, Inputs(spark, source_dir).features())
-    return refresh.churn_refresh_run(spark, source_dir, store, model, now.date(), now)
+    return refresh.churn_refresh_run(spark, source_dir, store, model, run_ts=run_ts)

@@ -109,7 +109,11 @@ def activity_from_purchases(
     customer; purchases on unknown cards or of unknown owners are left out, as
     their wide rows carry no customer.
     """
-    per_card_site = card_site_activity(purchases)
+    return owned_activity(card_site_activity(purchases), cards, customers)
+
+
+def owned_activity(per_card_site: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
+    """Card and site activity with each card's owner and current status, for known customers."""
     owners = cards.select("card_id", "customer_id", "card_status").filter(
         F.col("customer_id").isNotNull()
     )

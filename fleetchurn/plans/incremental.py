@@ -1,9 +1,10 @@
 """Keeping the stored customer feature table current as purchases arrive.
 
-Besides the feature table, the store keeps the per (customer, card, status,
-site) activity it is built from and the ids already counted.  A refresh
-counts only first deliveries of new ids, adds their activity to the stored
-activity, rebuilds the customer-grain features from it (importance is
+Besides the feature table, the store keeps the activity per card and site it is
+built from and the ids already counted.  A refresh counts only first deliveries
+of new ids, adds their activity to the stored activity, joins it to the cards
+and customers as they are now (a card may have changed its status, or arrived
+after its purchases), rebuilds the customer-grain features (importance is
 rescaled over all customers, so every score is current) and publishes the
 three tables in one commit: readers see the old or the new state, never a mix,
 and a rerun with the same records finds every id counted and changes nothing.
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from fleetchurn.operators import dedup, features
 from fleetchurn.sources.store import TableStore
 
-ACTIVITY_TABLE = "feature_activity"
+ACTIVITY_TABLE = "card_site_activity"
 COUNTED_TABLE = "feature_counted_ids"
 FEATURES_TABLE = "customer_features"
 
-_KEYS = ["customer_id", "card_id", "card_status", "site_id"]
+_KEYS = ["card_id", "site_id"]
 
 
 def refresh_features(
@@ -37,14 +38,14 @@ def refresh_features(
     if store.exists(COUNTED_TABLE):
         fresh = fresh.join(store.read(COUNTED_TABLE), "transaction_id", "left_anti")
     fresh = fresh.checkpoint(eager=True)
-    delta = features.activity_from_purchases(fresh, cards, customers)
+    delta = features.card_site_activity(fresh)
     if store.exists(ACTIVITY_TABLE):
         delta = delta.unionByName(store.read(ACTIVITY_TABLE))
-    # NULL sites and statuses are groups of their own, as in the full rebuild
+    # purchases without a site are a group of their own
     activity = delta.groupBy(*_KEYS).agg(*[F.sum(c).alias(c) for c in features.ACTIVITY_SUMS])
     activity_path = store.write_files(activity, ACTIVITY_TABLE)
     activity = spark.read.parquet(activity_path)
-    base = features.base_features(activity, customers, as_of)
+    base = features.base_features(features.owned_activity(activity, cards, customers), customers, as_of)
     base_path = store.write_files(base, FEATURES_TABLE + "_base")
     table = features.add_importance_score(spark.read.parquet(base_path))
     features_path = store.write_files(table, FEATURES_TABLE)

@@ -2,9 +2,9 @@
 
 Each load writes a new version through the table store, so a stopped load
 leaves the previous table in place and rerunning it is harmless.  Purchases
-are appended in load batches (calendar days of ``insert_timestamp``); every
-committed batch range is recorded in the commit log, and a rerun skips the
-days already committed, so nothing is lost or stored twice.
+are appended in load batches (calendar days of ``insert_timestamp``); the
+commit log records each day with a sum over its records, and a rerun skips the
+days that have not changed, so nothing is lost or stored twice.
 """
 
 from __future__ import annotations
@@ -61,61 +61,67 @@ def load_card_master(spark: SparkSession, source_dir: str, store: TableStore, ta
     return _load_with_rejects(store, cards, dedup.unique_cards(cards), "card_id", table)
 
 
-def _batch_tag(prefix: str, first: _dt.date, last: _dt.date) -> str:
-    return f"{prefix}:{first.isoformat()}:{last.isoformat()}"
+def loaded_batches(store: TableStore, prefix: str) -> set[str]:
+    """The load days appended under ``prefix``, each as it was then (see ``_load_days``)."""
+    return {mark for tag in store.tags(prefix + ":") for mark in tag.removeprefix(prefix + ":").split("|")}
 
 
-def committed_days(store: TableStore, prefix: str) -> set[_dt.date]:
-    """Load days already appended under ``prefix``."""
-    days: set[_dt.date] = set()
-    for tag in store.tags(prefix + ":"):
-        _, first, last = tag.split(":")
-        d, end = _dt.date.fromisoformat(first), _dt.date.fromisoformat(last)
-        while d <= end:
-            days.add(d)
-            d += _dt.timedelta(days=1)
-    return days
+def _load_days(records: DataFrame) -> list[tuple[_dt.date, str]]:
+    """Each load day, oldest first, with a mark that changes when records are added to it."""
+    ids = F.sum(F.xxhash64("transaction_id").cast("decimal(38,0)"))
+    # one row per calendar day, however many records there are
+    days = records.groupBy("_load_date").agg(F.count(F.lit(1)).alias("n"), ids.alias("ids")).collect()
+    return sorted((r["_load_date"], f"{r['_load_date']}={r['n']}/{r['ids']}") for r in days if r["_load_date"])
 
 
 def append_new_records(store: TableStore, records: DataFrame, table: str, tag: str) -> None:
-    """Append the first delivery of each purchase not already stored, as one commit."""
+    """Store the earliest record of each purchase in ``records``, as one commit.
+
+    Purchases already stored are skipped, unless the record here was delivered
+    before the stored one: then it takes its place.
+    """
     fresh = dedup.first_deliveries(records).select(*schemas.TRANSACTION_COLUMNS)
-    if store.exists(table):
-        stored_ids = store.read(table).select("transaction_id")
-        fresh = fresh.join(stored_ids, "transaction_id", "left_anti")
-    store.append(fresh.select(*schemas.TRANSACTION_COLUMNS), table, tag=tag)
+    if not store.exists(table):
+        store.append(fresh, table, tag=tag)
+        return
+    stored = store.read(table, schemas.TRANSACTIONS)
+    known = stored.select("transaction_id", F.col("insert_timestamp").alias("_stored_at"))
+    news = fresh.join(known, "transaction_id", "left").where(
+        F.col("_stored_at").isNull() | (F.col("insert_timestamp") < F.col("_stored_at"))
+    )
+    news = news.checkpoint(eager=True)
+    older = news.where(F.col("_stored_at").isNotNull()).select("transaction_id")
+    news = news.select(*schemas.TRANSACTION_COLUMNS)
+    if older.isEmpty():
+        store.append(news, table, tag=tag)
+    else:
+        store.overwrite(stored.join(older, "transaction_id", "left_anti").unionByName(news), table, tag=tag)
 
 
 def append_transaction_batches(
     store: TableStore,
     records: DataFrame,
     table: str = TRANSACTIONS_TABLE,
-    days_per_commit: int | None = None,
+    days_per_commit: int = 180,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Append load batches (calendar days of ``insert_timestamp``), oldest first.
 
-    Pending days are grouped into commits of ``days_per_commit`` days (all at
-    once by default); within a commit each purchase keeps its earliest record
-    and purchases already stored are skipped, which equals appending the days
-    one by one.  ``stop_after`` ends the run after that many commits, as a
-    stop would.  Returns the stored table.
+    Days are committed in groups of ``days_per_commit``, so a stop costs one
+    group at most.  A day is skipped only while it holds exactly the records it
+    was loaded with; one that has gained records is loaded again and adds what is
+    new.  ``stop_after`` ends the run after that many commits, as a stop would.
+    Returns the stored table.
     """
     prefix = f"batch-{table}"
     records = records.withColumn("_load_date", utc_date(F.col("insert_timestamp")))
-    # the distinct load days: bounded by the calendar, not by the data volume
-    days = sorted(r["_load_date"] for r in records.select("_load_date").distinct().collect() if r["_load_date"] is not None)
-    done = committed_days(store, prefix)
-    pending = [d for d in days if d not in done]
-    step = days_per_commit or max(len(pending), 1)
-    commits = 0
-    for start in range(0, len(pending), step):
-        chunk = pending[start : start + step]
-        first, last = chunk[0], chunk[-1]
-        batch = records.filter(F.col("_load_date").isin(chunk)).drop("_load_date")
-        append_new_records(store, batch, table, _batch_tag(prefix, first, last))
-        commits += 1
-        if stop_after is not None and commits >= stop_after:
+    done = loaded_batches(store, prefix)
+    pending = [(day, mark) for day, mark in _load_days(records) if mark not in done]
+    for commits, start in enumerate(range(0, len(pending), days_per_commit), 1):
+        days, marks = zip(*pending[start : start + days_per_commit], strict=True)
+        batch = records.filter(F.col("_load_date").isin(*days)).drop("_load_date")
+        append_new_records(store, batch, table, f"{prefix}:{'|'.join(marks)}")
+        if commits == stop_after:
             break
     return store.read(table, schemas.TRANSACTIONS)
 

@@ -22,6 +22,7 @@ import time
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +57,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or store_root(spark)).rstrip("/")
-        self._cache: list | None = None
         ensure_checkpoint_dir(spark)
 
     @classmethod
@@ -82,22 +82,19 @@ class TableStore:
     def _log_rows(self) -> list[tuple[int, str | None, list[tuple[str, str, str]]]]:
         """All commits as (seq, tag, [(table, path, mode)]), oldest first.
 
-        The log is commit metadata only, read with one job and kept until this
-        store commits again.
+        The log is commit metadata only.  It is read afresh each time, so commits
+        by other writers count at once.  Only a missing folder is an empty log;
+        one that cannot be read raises an error.
         """
-        if self._cache is None:
-            try:
-                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
-            except Exception:
-                rows = []
-            self._cache = sorted(
-                (r["seq"], r["tag"], [(e["table_name"], e["path"], e["mode"]) for e in r["entries"]]) for r in rows
-            )
-        return self._cache
-
-    def refresh(self) -> None:
-        """Forget the cached log, so commits by other writers become visible."""
-        self._cache = None
+        try:
+            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = []
+        return sorted(
+            (r["seq"], r["tag"], [(e["table_name"], e["path"], e["mode"]) for e in r["entries"]]) for r in rows
+        )
 
     def _entries(self, name: str) -> list[tuple[int, str, str]]:
         """(seq, path, mode) of every committed version of ``name``, oldest first."""
@@ -126,7 +123,6 @@ class TableStore:
         self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
-        self._cache = None
 
     # ------------------------------------------------------------------ tables
     def write_files(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fleetchurn.plans.ingest import append_new_records
+from fleetchurn.plans.ingest import TRANSACTIONS_TABLE, append_new_records
 from fleetchurn.sources import schemas
 from fleetchurn.sources.store import TableStore
 from fleetchurn.streaming.common import checkpoint_location, run_to_end
 
-STREAMED_TABLE = "streamed_transactions"
 
-
-def stream_transaction_ingest(store: TableStore, stream: DataFrame, table: str = STREAMED_TABLE, name: str = "transaction_ingest") -> DataFrame:
+def stream_transaction_ingest(store: TableStore, stream: DataFrame, table: str = TRANSACTIONS_TABLE, name: str = "transaction_ingest") -> DataFrame:
     """Append each micro-batch's new purchases (earliest record per id) to ``table``.
 
     Purchases already stored are skipped by an anti-join against the stored

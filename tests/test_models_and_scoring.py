@@ -85,7 +85,10 @@ def test_refresh_resumes_after_stop(spark, sf001, trained):
     run_ts = dt.datetime(2026, 1, 1, 6, 0, tzinfo=dt.timezone.utc)
     fresh = TableStore(spark, tempfile.mkdtemp(prefix="store-refresh-"))
     assert refresh.churn_refresh_run(spark, sf001, fresh, model, dt.date(2026, 1, 1), run_ts, stop_after="build_transaction_wide") is None
-    resumed = refresh.churn_refresh_run(spark, sf001, fresh, model, dt.date(2026, 1, 1), run_ts)
+    assert refresh.unfinished_run(fresh) == run_ts
+    resumed = refresh.churn_refresh_run(spark, sf001, fresh, model)  # continues with the stopped run's time
+    assert refresh.unfinished_run(fresh) is None
+    assert scoring.daily_alerts(fresh, dt.date(2026, 1, 1)).count() == resumed.count()
     other = TableStore(spark, tempfile.mkdtemp(prefix="store-refresh-"))
     straight = refresh.churn_refresh_run(spark, sf001, other, model, dt.date(2026, 1, 1), run_ts)
     assert resumed.exceptAll(straight).count() == 0 and straight.exceptAll(resumed).count() == 0

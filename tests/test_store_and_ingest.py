@@ -96,3 +96,62 @@ def test_rows_without_a_key_are_set_aside(spark, store, tmp_path):
     loaded = ingest.load_customer_master(spark, str(folder), store)
     assert [(r.customer_id, r.company_stage) for r in loaded.collect()] == [("a", "growing")]
     assert store.read("customers_rejected").count() == 1
+
+
+def _delivery(transaction_id, loaded, amount=100, card="c1", site=1):
+    """A made-up purchase record delivered at ``loaded``."""
+    import datetime as dt
+
+    at = dt.datetime(2025, 1, 1)
+    return (transaction_id, card, "diesel", "Fuel", 50, "Litre", amount, "EUR", "Poland", "", site, at, loaded, loaded)
+
+
+def test_records_added_to_loaded_and_skipped_days_are_stored(spark, store):
+    from datetime import datetime
+
+    first = [_delivery("a", datetime(2025, 1, 1, 8)), _delivery("b", datetime(2025, 1, 5, 8))]
+    later = [
+        _delivery("c", datetime(2025, 1, 1, 9)),  # on a day already loaded
+        _delivery("d", datetime(2025, 1, 3, 9)),  # on an empty day between loaded ones
+        _delivery("b", datetime(2025, 1, 2, 8), amount=7),  # an earlier record of a stored purchase
+    ]
+    schema = ingest.schemas.TRANSACTIONS
+    ingest.append_transaction_batches(store, spark.createDataFrame(first, schema))
+    table = ingest.append_transaction_batches(store, spark.createDataFrame(first + later, schema))
+    expected = [("a", 100), ("b", 7), ("c", 100), ("d", 100)]
+    assert sorted((r.transaction_id, r.transaction_amount) for r in table.collect()) == expected
+
+
+def test_stores_see_each_other_and_a_damaged_log_raises(spark, store):
+    other = TableStore(spark, store.root)
+    assert not store.exists("t")
+    other.overwrite(spark.createDataFrame([(1,)], "x int"), "t")
+    assert store.exists("t")
+    with open(os.path.join(store.log_path, "part-damaged.parquet"), "w") as file:
+        file.write("not a parquet file")
+    with pytest.raises(Exception):
+        store.exists("t")
+
+
+def test_refreshed_features_follow_cards_as_they_are_now(spark, store):
+    import datetime as dt
+
+    from fleetchurn.operators import features
+    from fleetchurn.plans import incremental
+    from tests.fixtures import customer, frame
+
+    schema = ingest.schemas.TRANSACTIONS
+    customers = frame(spark, [customer("u", "Poland", dt.date(2024, 1, 1), (1, 2, 3), "stable")], ingest.schemas.CUSTOMERS)
+    kind = "card_id string, customer_id string, card_status string"
+    old = spark.createDataFrame([("c1", "u", "Active")], kind)
+    new = spark.createDataFrame([("c1", "u", "Inactive"), ("c2", "u", "Active")], kind)
+    first = spark.createDataFrame(
+        [_delivery("a", dt.datetime(2025, 1, 1)), _delivery("b", dt.datetime(2025, 1, 1), card="c2")], schema
+    )
+    more = spark.createDataFrame([_delivery("c", dt.datetime(2025, 1, 2))], schema)
+    as_of = dt.date(2026, 1, 1)
+    incremental.refresh_features(store, first, old, customers, as_of)
+    got = incremental.refresh_features(store, more, new, customers, as_of)
+    rebuilt = features.customer_features(first.union(more), new, customers, as_of)
+    assert got.collect() == rebuilt.select(*got.columns).collect()
+    assert got.first().total_txn_count == 3 and got.first().inactive_card_count == 1
