@@ -31,7 +31,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
         )
         large = both.join(both.groupBy("u").agg(F.min("v").alias("m")), "u").where("v > u")
-        large = large.select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        large = large.select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
         small = _point_at_least(large).where("a <> b").distinct()
         edges = kept(small)
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

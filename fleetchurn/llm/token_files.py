@@ -16,7 +16,6 @@ alone, so any file system that Spark reaches will do.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -123,7 +122,7 @@ class WordEncoder:
     characters that count as space in some places only, go to the library whole.
     """
 
-    _whole = re.compile("[\x1c-\x1f]|<\\|")
+    _controls = b"\x1c\x1d\x1e\x1f"
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
@@ -144,7 +143,11 @@ class WordEncoder:
         self._known.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
 
     def _plain(self, text: str) -> bool:
-        return self._splits and (text.isascii() or max(text) <= "\xff") and not self._whole.search(text)
+        try:
+            raw = text.encode("latin-1")
+        except UnicodeEncodeError:
+            return False
+        return self._splits and b"<|" not in raw and len(raw.translate(None, self._controls)) == len(raw)
 
     def _by_words(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of plain texts: each distinct word is looked up once, the rest is array work."""
