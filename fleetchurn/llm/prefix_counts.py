@@ -26,7 +26,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: The split pattern of byte-level BPE: contractions, words, numbers, marks, white space.
 PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Words remembered per worker.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 #: Bytes up to which a word's prefixes are remembered.
 SHORT = 24
 _NEVER = 1 << 60
