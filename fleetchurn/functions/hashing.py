@@ -21,6 +21,12 @@ def hash32(seed: int, salt: str, key: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 
 
+def hash60(seed: int, salt: str, key: Column) -> Column:
+    """Unsigned 60-bit hash of ``"<seed>|<salt>|<key>"``, to draw from more rows than 32 bits can number."""
+    text = F.concat(F.lit(f"{seed}|{salt}|"), key.cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+
+
 def uniform(seed: int, salt: str, key: Column) -> Column:
     """Uniform draw in [0, 1) keyed by ``key``."""
     return hash32(seed, salt, key) / F.lit(TWO_POW_32)

@@ -61,7 +61,7 @@ def distinct_country_sites(spark: SparkSession, source_dir: str) -> DataFrame:
 def transactions_by_card_status(spark: SparkSession, source_dir: str, status: str = INACTIVE) -> DataFrame:
     """Purchases made with cards of a given status."""
     i = Inputs(spark, source_dir)
-    return reports.transactions_by_card_status(i.purchases, i.cards, status)
+    return reports.transactions_by_card_status(i.purchases, i.cards, status, sample_source=i.raw_transactions)
 
 
 def transactions_with_churn(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetchurn.functions.hashing import hash32, pick, uuid_from
+from fleetchurn.functions.hashing import hash32, hash60, pick, uuid_from
 from fleetchurn.functions.timeutil import lit_date, lit_utc_timestamp
 from fleetchurn.operators import skew
 from fleetchurn.operators.indexing import hashed_row_index
@@ -97,7 +97,7 @@ def generate_cards(customers: DataFrame, ratio: float = 2.5, seed: int = 0, as_o
     i = F.col("id")
     ts = lit_utc_timestamp(_dt.datetime.combine(as_of, _dt.time()))
     draws = spark.range(n_cards).select(
-        i, F.pmod(hash32(seed, "owner", i), F.lit(max(n_customers, 1))).alias("_idx")
+        i, F.pmod(hash60(seed, "owner", i), F.lit(max(n_customers, 1))).alias("_idx")
     )
     cards = draws.join(owners.select("_idx", "customer_id"), "_idx").select(
         "customer_id",
@@ -144,7 +144,7 @@ def generate_transactions(cards: DataFrame, batches: int = 5, seed: int = 0, as_
         unit = F.when(ptype == F.lit(t), F.lit(u)).otherwise(unit)
     ts = lit_utc_timestamp(_dt.datetime.combine(as_of, _dt.time()))
     draws = spark.range(batches * n_cards).select(
-        i, F.pmod(hash32(seed, "card", i), F.lit(max(n_cards, 1))).alias("_idx")
+        i, F.pmod(hash60(seed, "card", i), F.lit(max(n_cards, 1))).alias("_idx")
     )
     return draws.join(indexed.select("_idx", "card_id"), "_idx").select(
         uuid_from(seed, "transaction", i).alias("transaction_id"),

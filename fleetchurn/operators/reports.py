@@ -21,6 +21,7 @@ from fleetchurn.functions.timeutil import (
     utc_date,
     utc_month_start,
 )
+from fleetchurn.operators.skew import skew_safe_join
 from fleetchurn.operators.wide import transaction_wide
 from fleetchurn.sources.schemas import ACTIVE, INACTIVE, TRANSACTION_COLUMNS
 
@@ -218,10 +219,13 @@ def distinct_country_sites(transactions: DataFrame) -> DataFrame:
     return transactions.select("transaction_country", "site_id").distinct()
 
 
-def transactions_by_card_status(purchases: DataFrame, cards: DataFrame, status: str = INACTIVE) -> DataFrame:
-    """Purchases made with cards whose status is exactly ``status``."""
+def transactions_by_card_status(
+    purchases: DataFrame, cards: DataFrame, status: str = INACTIVE, sample_source: DataFrame | None = None
+) -> DataFrame:
+    """Purchases made with cards whose status is exactly ``status``; a busy card's rows are spread by salt."""
     chosen = cards.filter(F.col("card_status") == F.lit(status)).select("card_id")
-    return purchases.join(chosen, "card_id", "left_semi").select(*TRANSACTION_COLUMNS)
+    found = skew_safe_join(purchases, chosen, "card_id", "transaction_id", "left_semi", sample_source=sample_source)
+    return found.select(*TRANSACTION_COLUMNS)
 
 
 def transactions_with_churn(

@@ -144,15 +144,23 @@ def quarantine_invalid_transactions(
     return spark.read.parquet(rejected_path)
 
 
+def _replace_columns(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns that ``values`` holds for the same ``key`` in place of their own."""
+    new = [c for c in values.columns if c != key]
+    return rows.drop(*new).join(values, key).select(*rows.columns)
+
+
 def dated_cards(spark: SparkSession, source_dir: str, store: TableStore, seed: int = 0, as_of=_dt.date(2026, 1, 1)) -> DataFrame:
-    """Replace the stored card table with one whose lifecycle dates are derived."""
+    """Replace the stored card table with one whose lifecycle dates are derived; returns the dates."""
     cards = dedup.unique_cards(raw.cards(spark, source_dir))
     customers = dedup.current_customers(raw.customers(spark, source_dir))
-    return store.overwrite(generate.card_lifecycle_dates(cards, customers, seed, as_of), "dated_cards")
+    dates = generate.card_lifecycle_dates(cards, customers, seed, as_of)
+    stored = store.overwrite(_replace_columns(cards, dates, "card_id"), CARDS_TABLE)
+    return stored.select(*dates.columns)
 
 
 def dated_transactions(spark: SparkSession, source_dir: str, store: TableStore, seed: int = 0, as_of=_dt.date(2026, 1, 1)) -> DataFrame:
-    """Replace the stored transaction table with one whose purchase days are derived."""
+    """Store a transaction table whose purchase days are derived."""
     records = raw.transactions(spark, source_dir)
     cards = dedup.unique_cards(raw.cards(spark, source_dir))
     dated = generate.transaction_dates(dedup.first_deliveries(records), cards, seed, as_of, sample_source=records)
