@@ -4,8 +4,12 @@ Every source gets a target of words.  Its documents, ordered by size, are laid
 on a line, each as long as its expected number of copies; one random offset per
 source shifts a grid of whole numbers over the line, and a document is emitted
 once for every grid point in it.  Since neighbours on the line have similar
-sizes, the words taken stay close to the target, and no document is emitted
-more than one time above or below its expected number.
+sizes, the words taken stay close to the target.
+
+A document that holds a notable part of its source could miss the target on its
+own.  Such large documents get whole expected numbers, rounded up or down so
+that the words so far stay closest to the target, and what they leave over or
+lack is spread evenly over the smaller documents' expected numbers.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import functions as F
 from fleetchurn.llm.common import free_name, numbered
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A document is large from this part of its source's words on, so a source has fewer than 1 / LARGE of them.
+LARGE = 1 / 200
 
 
 def _weight_of(place: Column, weights: tuple[float, ...]) -> Column:
@@ -53,6 +59,46 @@ def source_targets(
     )
 
 
+def _rounded(large: Column, rate: Column) -> Column:
+    """Whole copies of the large documents, largest first, and the words still owed after them."""
+    nothing = F.array().cast("array<struct<place: long, copies: long>>")
+
+    def add(done: Column, doc: Column) -> Column:
+        owed = done["owed"] + doc["size"] * rate
+        copies = F.greatest(F.floor(rate), F.least(F.ceil(rate), F.round(owed / doc["size"]).cast("long")))
+        return F.struct(
+            (owed - copies * doc["size"]).alias("owed"),
+            F.concat(done["copies"], F.array(F.struct(doc["place"].alias("place"), copies.alias("copies")))).alias("copies"),
+        )
+
+    return F.aggregate(large, F.struct(F.lit(0.0).alias("owed"), nothing.alias("copies")), add)
+
+
+def _source_rates(placed: DataFrame, targets: DataFrame, most_copies: float) -> DataFrame:
+    """``targets`` with the ``whole`` copies of large documents by place, and the ``rate`` of all others."""
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    large = (
+        placed.join(targets, F.col("source").eqNullSafe(F.col("_source")))
+        .where(F.col("size") > F.col("source_size") * F.lit(LARGE))
+        .groupBy(F.col("_source").alias("_large_source"))
+        .agg(F.sort_array(F.collect_list(F.struct("size", "place")), asc=False).alias("large"), F.sum("size").alias("held"))
+    )
+    left = F.col("source_size") - F.coalesce("held", F.lit(0))
+    even = F.col("rate") + F.coalesce("rounded.owed", F.lit(0.0)) / left
+    return (
+        targets.withColumn("rate", rate)
+        .join(large, F.col("_source").eqNullSafe(F.col("_large_source")), "left")
+        .withColumn("rounded", _rounded(F.col("large"), F.col("rate")))
+        .select(
+            "_source",
+            "source_size",
+            "target",
+            F.map_from_entries("rounded.copies").alias("whole"),
+            F.when(left > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(most_copies)), even))).otherwise(0.0).alias("rate"),
+        )
+    )
+
+
 def mix_counts(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -75,11 +121,11 @@ def mix_counts(
     )
     placed = numbered(sized, ["source"], ["size", "doc_id"])
     targets = source_targets(placed, weights, most_copies).select(F.col("source").alias("_source"), "source_size", "target")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    copies = F.floor((F.col("place") + 1) * rate + offset) - F.floor(F.col("place") * rate + offset)
+    crossed = F.floor((F.col("place") + 1) * F.col("rate") + offset) - F.floor(F.col("place") * F.col("rate") + offset)
+    copies = F.coalesce(F.element_at("whole", F.col("place")), F.least(crossed, F.ceil("rate")))
     return (
-        placed.join(targets, F.col("source").eqNullSafe(F.col("_source")))
+        placed.join(_source_rates(placed, targets, most_copies), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", copies.cast("long"))
         .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
