@@ -258,7 +258,8 @@ def test_mix_meets_its_targets(spark):
 def test_mix_makes_up_for_large_documents(spark):
     texts = [prose(n, 400 if n % 30 == 0 else n % 20 + 1) for n in range(120)]
     docs = documents(spark, texts, ["a", "b", "c"])
-    got = source_mix.mix_counts(docs).groupBy("source_size").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"))
+    got = source_mix.mix_counts(docs).join(docs.select("doc_id", "source"), "doc_id")
+    got = got.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"))
     assert all(abs(r.taken - r.target) < 25 for r in got.collect())
     alone = source_mix.mix_counts(documents(spark, ["one two three"])).collect()
     assert [r.copies for r in alone] == [1]
