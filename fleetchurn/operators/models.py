@@ -10,9 +10,14 @@ Scoring is plain JVM code inside the pipeline: no Python UDF.
 
 from __future__ import annotations
 
+from itertools import product
+from multiprocessing.pool import ThreadPool
+
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -21,7 +26,6 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,21 +118,55 @@ def seeded_folds(rows: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame:
     return rows.withColumn("fold", F.pmod(h, F.lit(folds)).cast("int"))
 
 
-def grid_search(
-    prep: Preparation, classifier, grid: dict, train_rows: DataFrame, folds: int = 3, parallelism: int = 2
-):
-    """Cross-validate every combination in ``grid`` by ROC AUC and refit the best.
+def prepared(prep: Preparation, rows: DataFrame) -> DataFrame:
+    """``customer_id, label, weight, features`` of labelled, weighted feature rows."""
+    ready = assembler(prep).transform(prep.transformer(PREFIX).transform(rows))
+    return ready.select("customer_id", "label", "weight", "features")
+
+
+def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model of the first ``count`` trees: what boosting for ``count`` iterations gives with the same seed."""
+    java, jvm = model._java_obj, SparkContext._active_spark_context._jvm
+    shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{model.uid}_{count}",
+        java.trees()[:count],
+        java.treeWeights()[:count],
+        model.numFeatures,
+        model.numClasses,
+    )
+    return GBTClassificationModel(java.copyValues(shorter, jvm.org.apache.spark.ml.param.ParamMap()))
+
+
+def grid_search(classifier, grid: dict, train: DataFrame, folds: int = 3, parallelism: int = 8) -> list[tuple[dict, float]]:
+    """Every combination in ``grid`` with its cross-validated ROC AUC.
 
-    ``grid`` maps classifier parameter names to candidate lists.  Returns the
-    fitted ``CrossValidatorModel``.
+    ``grid`` maps classifier parameter names to candidate lists, and ``train``
+    holds ``prepared`` rows.  Boosted trees that differ in ``maxIter`` only come
+    from one fit, of which the first trees are scored.
     """
-    builder = ParamGridBuilder()
-    for name, values in grid.items():
-        builder = builder.addGrid(classifier.getParam(name), values)
-    pipeline = Pipeline(stages=[prep.transformer(PREFIX), assembler(prep), classifier])
+    lengths = grid.get("maxIter", []) if isinstance(classifier, GBTClassifier) else []
+    fitted = {name: values for name, values in grid.items() if not (lengths and name == "maxIter")}
+    settings = [dict(zip(fitted, values, strict=True)) for values in product(*fitted.values())]
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-    cv = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=builder.build(), evaluator=evaluator,
-        numFolds=folds, foldCol="fold", seed=SEED, parallelism=parallelism,
-    )
-    return cv.fit(seeded_folds(train_rows, folds))
+    parts = seeded_folds(train, folds).persist()
+
+    def scores(task: tuple[dict, int]) -> list[float]:
+        chosen, fold = task
+        longest = {"maxIter": max(lengths)} if lengths else {}
+        params = {classifier.getParam(name): value for name, value in {**chosen, **longest}.items()}
+        model = classifier.fit(parts.where(F.col("fold") != F.lit(fold)), params)
+        held_out = parts.where(F.col("fold") == F.lit(fold))
+        return [evaluator.evaluate(m.transform(held_out)) for m in ([first_trees(model, n) for n in lengths] or [model])]
+
+    try:
+        with ThreadPool(parallelism) as pool:
+            tasks = [(chosen, fold) for chosen in settings for fold in range(folds)]
+            found = pool.map(inheritable_thread_target(train.sparkSession)(scores), tasks, chunksize=1)
+    finally:
+        parts.unpersist()
+    results = []
+    for i, chosen in enumerate(settings):
+        means = [sum(values) / folds for values in zip(*found[i * folds : (i + 1) * folds], strict=True)]
+        named = [{**chosen, "maxIter": n} for n in lengths] or [chosen]
+        results += zip(named, means, strict=True)
+    return results

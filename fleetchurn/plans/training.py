@@ -21,18 +21,18 @@ ROWS_TABLE = "training_rows"
 PREP_TABLE = "preparation"
 FINAL_MODEL = "churn_model"
 
-# Full cross-validation grids: 9 forest candidates and 162 boosted-tree candidates.
-FOREST_GRID_FULL = {"minInstancesPerNode": [3, 4, 5], "maxDepth": [3, 4, 5]}
-BOOSTED_GRID_FULL = {
-    "stepSize": [0.1, 0.2, 0.3],
-    "maxDepth": [3, 4, 5],
-    "minInstancesPerNode": [3, 4],
-    "subsamplingRate": [1.0, 0.5, 0.1],
-    "maxIter": [25, 50, 75],
+# The settings compared per model family: 9 forests and 162 boosted-tree candidates.  A least number of
+# rows for splitting a node is not among them: two leaves of 3 rows take 6 anyway.
+GRIDS = {
+    "random_forest": {"minInstancesPerNode": [3, 4, 5], "maxDepth": [3, 4, 5]},
+    "boosted_trees": {
+        "stepSize": [0.1, 0.2, 0.3],
+        "maxDepth": [3, 4, 5],
+        "minInstancesPerNode": [3, 4],
+        "subsamplingRate": [1.0, 0.5, 0.1],
+        "maxIter": [25, 50, 75],
+    },
 }
-# Small grids for routine runs.
-FOREST_GRID_QUICK = {"maxDepth": [3, 5]}
-BOOSTED_GRID_QUICK = {"maxDepth": [3, 5]}
 
 
 class TrainingData:
@@ -154,21 +154,23 @@ def churn_model_training(store: TableStore, features: DataFrame) -> DataFrame:
 
 def model_grid_search(store: TableStore, features: DataFrame, grids: dict | None = None, folds: int = 3) -> DataFrame:
     """Per family: cross-validated ROC AUC of the best settings, and its test ROC AUC."""
-    grids = grids or {"random_forest": FOREST_GRID_QUICK, "boosted_trees": BOOSTED_GRID_QUICK}
+    grids = grids or GRIDS
     data = prepare_training_data(store, features)
     rows = []
     for family, grid in grids.items():
         classifier, weight_mode = classifier_for(family, data)
         train = models.with_weights(data.train, weight_mode) if weight_mode else data.train.withColumn("weight", F.lit(1.0))
-        cv = models.grid_search(data.prep, classifier, grid, train, folds=folds)
-        best = int(max(range(len(cv.avgMetrics)), key=lambda i: cv.avgMetrics[i]))
-        params = {p.name: v for p, v in cv.getEstimatorParamMaps()[best].items()}
-        save_model(store, cv.bestModel, f"best_{family}")
-        scored = models.churn_probability(cv.bestModel, data.test)
+        train = models.prepared(data.prep, train)
+        scores = models.grid_search(classifier, grid, train, folds=folds)
+        params, cv_auc = max(scores, key=lambda x: x[1])
+        best = classifier.fit(train, {classifier.getParam(name): value for name, value in params.items()})
+        model = PipelineModel([data.prep.transformer(models.PREFIX), models.assembler(data.prep), best])
+        save_model(store, model, f"best_{family}")
+        scored = models.churn_probability(model, data.test)
         test_auc = metrics.roc_auc_value(
             scored.select(F.col("label").cast("int").alias("label"), F.col("probability").alias("score"))
         )
-        rows.append((family, json.dumps(params, sort_keys=True), len(cv.avgMetrics), float(cv.avgMetrics[best]), test_auc))
+        rows.append((family, json.dumps(params, sort_keys=True), len(scores), cv_auc, test_auc))
     return store.spark.createDataFrame(
         rows, "model_family string, best_params string, candidates int, cv_roc_auc double, test_roc_auc double"
     )

@@ -59,6 +59,35 @@ def test_grid_search_reports_each_family(spark, data):
     assert json.loads(result[0].best_params)["maxDepth"] in (2, 4)
 
 
+def test_grid_search_compares_every_setting_by_default(spark, data, monkeypatch):
+    store, prepared = data
+    compared = {}
+
+    def first_only(classifier, grid, train, folds):
+        compared[type(classifier).__name__] = {name: len(values) for name, values in grid.items()}
+        return [({name: values[0] for name, values in grid.items()}, 0.5)]
+
+    monkeypatch.setattr(models, "grid_search", first_only)
+    training.model_grid_search(store, prepared.rows.drop("split"))
+    assert compared == {
+        "RandomForestClassifier": {"minInstancesPerNode": 3, "maxDepth": 3},
+        "GBTClassifier": {"stepSize": 3, "maxDepth": 3, "minInstancesPerNode": 2, "subsamplingRate": 3, "maxIter": 3},
+    }
+
+
+def test_shorter_boosted_models_come_from_one_fit(spark, data):
+    _, prepared = data
+    train = models.prepared(prepared.prep, models.with_weights(prepared.train, "ratio")).cache()
+    longest = models.boosted_trees(maxIter=5).fit(train)
+    alone = models.boosted_trees(maxIter=2).fit(train)
+    rows = [m.transform(train).orderBy("customer_id").select("probability").collect() for m in (models.first_trees(longest, 2), alone)]
+    assert rows[0] == rows[1]
+    scores = models.grid_search(models.boosted_trees(), {"maxDepth": [2, 3], "maxIter": [2, 4]}, train)
+    assert [s for s, _ in scores] == [{"maxDepth": d, "maxIter": n} for d in (2, 3) for n in (2, 4)]
+    apart = models.grid_search(models.boosted_trees(maxIter=2), {"maxDepth": [2, 3]}, train)
+    assert [auc for _, auc in apart] == pytest.approx([auc for s, auc in scores if s["maxIter"] == 2])
+
+
 def test_entity_documents_written_per_type(spark, sf001):
     docs = graph_jobs.export_entities_json(spark, sf001)
     store = TableStore.for_source(spark, sf001)
