@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Blocks with known labels, as read off typical pages.  ``place`` is 1 inside an article element, 0 outside it,
-#: and 0.5 on pages without one; ``aside`` is 1 in menus, footers, adverts, notices, forms and the like.
+#: and 0.5 on pages where none holds the text; ``aside`` is 1 in menus, footers, adverts, notices, forms and the like.
 LABELLED = """
 words linked before before_linked after after_linked place aside main
 8     0.0    0      0.0           60    0.0          1     0     1
@@ -70,6 +70,10 @@ words linked before before_linked after after_linked place aside main
 60    0.0    50     0.0           40    0.0          0.5   1     0
 8     0.0    60     0.0           5     1.0          0.5   1     0
 5     1.0    3      1.0           4     0.0          0.5   1     0
+55    0.0    65     0.0           4     1.0          0.5   0     1
+45    0.0    50     0.0           12    0.0          0.5   0     1
+12    0.0    45     0.0           14    0.0          0.5   1     0
+14    0.0    60     0.0           9     0.0          1     1     0
 """
 
 #: Elements whose content is never text of the page.
@@ -78,12 +82,21 @@ HIDDEN = "script style template noscript title svg math iframe object canvas aud
 ARTICLE = {"article", "main"}
 #: Elements around it.
 ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "fieldset", "label"}
-#: Words in class, id and role attributes that mark what is not the article.
+#: Names in class, id and role attributes that mark what is not the article.
 ASIDE_NAMES = set(
     "ad ads advert advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr "
     "notice popup modal overlay newsletter subscribe signup login comment comments reply replies disqus respond "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager footer masthead toolbar related "
-    "recommended share sharing social widget complementary contentinfo search alert".split()
+    "recommended share sharing social widget complementary contentinfo search alert teaser teasers".split()
+)
+#: The names among them that an article element can have: comments and teasers are often articles of their own.
+ASIDE_ARTICLES = set(
+    "ad advert advertisement sponsored promo comment comments reply replies related recommended teaser teasers".split()
+)
+#: What a compound name may have besides: "site-footer" is a footer, but "has-sidebar" is a page with a sidebar.
+BESIDE_NAMES = set(
+    "site main page global top bottom primary secondary post entry article user list item box bar container wrapper wrap "
+    "inner block section area slot unit card body text title form links link buttons button icons posts articles stories".split()
 )
 #: Elements that stay within a line; all others break it.
 INLINE = set(
@@ -123,12 +136,19 @@ class _Open(NamedTuple):
     hidden: bool
 
 
+def _named(attributes: str, names: set[str]) -> bool:
+    """Whether a class, id or role is one of ``names``, alone or with words that leave its meaning."""
+    for name in " ".join(" ".join(x) for x in _NAMES.findall(attributes)).lower().split():
+        parts = {x for x in re.split(r"[^a-z0-9]+", name) if x and not x.isdigit()}
+        if not parts.isdisjoint(names) and parts <= ASIDE_NAMES | BESIDE_NAMES:
+            return True
+    return False
+
+
 def _opened(tag: str, more: str, around: _Open) -> _Open:
     aside = around.aside or tag in ASIDE or (tag == "header" and not around.inside)
-    if more and not aside:
-        found = " ".join(" ".join(x) for x in _NAMES.findall(more)).lower()
-        names = set(re.split(r"[^a-z0-9]+", found))
-        aside = not names.isdisjoint(ASIDE_NAMES) and tag not in ARTICLE and tag not in ("body", "html")
+    if more and not aside and tag not in ("main", "body", "html"):
+        aside = _named(more, ASIDE_ARTICLES if tag == "article" else ASIDE_NAMES)
     hidden = around.hidden or tag in _HIDDEN or bool(more and _UNSEEN.search(more))
     return _Open(tag, around.inside or tag in ARTICLE, aside, hidden)
 
@@ -195,11 +215,15 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     """One row per block with the columns of the labelled table."""
     words = np.array([len(b.text.split()) for b in blocks], dtype=float)
     linked = np.array([b.linked for b in blocks]) / words
-    article = any(b.inside for b in blocks)
+    running = words * (1 - linked)
+    inside, aside = np.array([b.inside for b in blocks]), np.array([b.aside for b in blocks])
+    # teasers and comments can be articles, too, beside a text that is in none
+    held = inside & ~aside
+    article = held.any() and running[held].sum() >= running[~inside & ~aside].sum()
     place = [float(b.inside) if article else 0.5 for b in blocks]
     before = [np.r_[0, x[:-1]] for x in (words, linked)]
     after = [np.r_[x[1:], 0] for x in (words, linked)]
-    return np.column_stack([words, linked, *before, *after, place, [b.aside for b in blocks]])
+    return np.column_stack([words, linked, *before, *after, place, aside])
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6):

@@ -194,6 +194,26 @@ def test_main_text_keeps_the_article_alone(spark):
     assert got == {1: "Head & line One bold link. Short. End here", 2: "", 3: ""}
 
 
+def test_main_text_of_other_layouts():
+    # pages made up for the test
+    post = [prose(seed) for seed in range(4)]
+    body = "".join(f"<p>{p}</p>" for p in post)
+    said = "<p>I never liked that colour much, to be honest.</p>"
+    short = "<h3><a href='/x'>Ten more things</a></h3><p>What else happened by the lake this week.</p>"
+    pages = [
+        f"<div class='layout has-sidebar'><article>{body}</article><div class='sidebar'>{said}</div></div>",
+        f"<div class='layout has-sidebar'><div class='post'>{body}</div><div class='site-footer'>{said}</div></div>",
+        f"<div class='post'>{body}</div><article class='comment' id='comment-12'>{said}</article>",
+        f"<div class='post'>{body}</div><article class='teaser-card'>{short}</article>",
+        f"<article class='post'>{body}<article class='comment'>{said}</article></article>",
+        f"<article class='post'>{body}<div class='comment-list'>{said}</div></article>",
+    ]
+    for page in pages:
+        assert main_text.main_text(f"<html><body class='sidebar'>{page}</body></html>") == " ".join(post)
+    plain = main_text.main_text(f"<div class='post'>{body}</div><article>{short}</article>")
+    assert plain.startswith(" ".join(post))
+
+
 def test_token_files_round_trip(spark, tokenizer, tmp_path):
     from tokenizers import Tokenizer
 
