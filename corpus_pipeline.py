@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetchurn.llm import decontaminate, quality, shard_tree, simhash, source_mix
-from fleetchurn.llm.common import free_name
+from fleetchurn.llm.common import free_name, row_keyed
 from fleetchurn.session import checkpoint_dir
 
 SHARDS = 40
@@ -31,10 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    leaks = decontaminate.contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    key = free_name(docs, "leaked_id")
+    keyed, row = row_keyed(docs)
+    leaks = decontaminate.contained_items(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), doc_id=row)
+    key = free_name(keyed, "leaked_row")
     leaked = leaks.select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked[key], "left_anti")
+    return keyed.join(leaked, F.col(row) == F.col(key), "left_anti").drop(row)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

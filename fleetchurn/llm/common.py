@@ -25,6 +25,21 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def row_keyed(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a key that no two rows share, however alike, and the key's name.
+
+    The key of a row is the same each time the result is read.  A table read
+    from Parquet has it already: the file and the row's place in it.  Any other
+    is written to the checkpoint folder with its rows numbered.
+    """
+    name = free_name(df, "row_key")
+    plan = df._jdf.queryExecution().analyzed()
+    if plan.getClass().getSimpleName() == "LogicalRelation" and plan.toString().strip().endswith("parquet"):
+        at = df.metadataColumn("_metadata")
+        return df.withColumn(name, F.concat_ws("-", F.hex(F.xxhash64(at["file_path"])), at["row_index"])), name
+    return kept(df.withColumn(name, F.monotonically_increasing_id().cast("string"))), name
+
+
 def numbered(df: DataFrame, groups: list[str], order: list[str], into: str = "place") -> DataFrame:
     """Add ``into``: each row's position, from 0 and without gaps, within its group.
 

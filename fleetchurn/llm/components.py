@@ -16,7 +16,7 @@ def _point_at_least(edges: DataFrame) -> DataFrame:
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For links (a, b) between numbers: each node with the smallest node it can reach.
+    """For links (a, b) between ids of any ordered type: each node with the smallest node it can reach.
 
     Alternates two steps until nothing changes: every node hands its smallest
     neighbour to its larger neighbours, then to its smaller ones.  Long chains

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetchurn.llm.common import free_name, kept
+from fleetchurn.llm.common import free_name, kept, row_keyed
 from fleetchurn.llm.components import smallest_reachable
 
 #: The eight bits of every byte value, most significant first.
@@ -141,9 +141,12 @@ def near_duplicates(
 def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Ids must be unique and not null for exactly one to stay.
+    Exactly one row stays of each group, also where ids repeat or are null (these come last).
     """
-    drop = free_name(docs, "dropped_id")
-    groups = near_duplicates(docs, doc_id, text, words, radius)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(drop))
-    return docs.join(others, docs[doc_id] == others[drop], "left_anti")
+    keyed, key = row_keyed(docs)
+    # no two rows are equal in this order, and none is null
+    ranked = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col(key).alias("row"))
+    groups = near_duplicates(keyed.select(ranked.alias("doc_id"), F.col(text).alias("text")), "doc_id", "text", words, radius)
+    drop = free_name(keyed, "dropped_row")
+    others = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias(drop))
+    return keyed.join(others, F.col(key) == F.col(drop), "left_anti").drop(key)

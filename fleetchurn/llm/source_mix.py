@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetchurn.llm.common import free_name, numbered
+from fleetchurn.llm.common import free_name, numbered, row_keyed
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: A document is large from this part of its source's words on, so a source has fewer than 1 / LARGE of them.
@@ -107,19 +107,25 @@ def mix_counts(
     weights: tuple[float, ...] = (1, 2, 3),
     most_copies: float = 3.0,
     seed: int = 0,
+    row_key: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken``.
 
     ``size`` is the number of words (null text: 0) and ``taken`` is ``copies``
     times it.  Documents without a source form a source of their own.  The result
-    depends on the rows and ``seed`` only, given unique ids.
+    depends on the rows and ``seed`` only, given unique ids.  Where they are not,
+    ``row_key`` names a column that is; it orders rows of equal ids and is added
+    to the result as ``row_key``.
     """
+    keys = [F.col(row_key).alias("row_key")] if row_key else []
+    names = ["row_key"] if row_key else []
     sized = docs.select(
         F.col(doc_id).alias("doc_id"),
         F.col(source).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        *keys,
     )
-    placed = numbered(sized, ["source"], ["size", "doc_id"])
+    placed = numbered(sized, ["source"], ["size", "doc_id", *names])
     targets = source_targets(placed, weights, most_copies).select(F.col("source").alias("_source"), "source_size", "target")
     offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(1 << 30)) / F.lit(float(1 << 30))
     crossed = F.floor((F.col("place") + 1) * F.col("rate") + offset) - F.floor(F.col("place") * F.col("rate") + offset)
@@ -127,20 +133,21 @@ def mix_counts(
     return (
         placed.join(_source_rates(placed, targets, most_copies), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", copies.cast("long"))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *names)
     )
 
 
 def mixed(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """``docs`` as the mix takes them: every row as often as ``mix_counts`` says, same columns.
 
-    Ids must be unique.
+    Ids may be null or repeat: every row is counted and taken by itself.
     """
-    key, times = free_name(docs, "mix_id"), free_name(docs, "mix_copies")
-    counts = mix_counts(docs, doc_id, **options).where("copies > 0")
-    counts = counts.select(F.col("doc_id").alias(key), F.col("copies").alias(times))
+    keyed, row = row_keyed(docs)
+    key, times = free_name(keyed, "mix_row"), free_name(keyed, "mix_copies")
+    counts = mix_counts(keyed, doc_id, row_key=row, **options).where("copies > 0")
+    counts = counts.select(F.col("row_key").alias(key), F.col("copies").alias(times))
     return (
-        docs.join(counts, docs[doc_id] == counts[key])
+        keyed.join(counts, F.col(row) == F.col(key))
         .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
-        .select(*[docs[c] for c in docs.columns])
+        .drop(row, key, times)
     )

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetchurn.llm import (
     components,
     decontaminate,
@@ -283,3 +284,30 @@ def test_mix_makes_up_for_large_documents(spark):
     assert all(abs(r.taken - r.target) < 25 for r in got.collect())
     alone = source_mix.mix_counts(documents(spark, ["one two three"])).collect()
     assert [r.copies for r in alone] == [1]
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_stages_keep_rows_with_null_and_repeated_ids_apart(spark, tmp_path, stored):
+    def table(rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        if not stored:
+            return docs
+        folder = str(tmp_path / f"docs{len(rows)}")
+        docs.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    # made-up documents
+    near = table([(1, prose(1), "a"), (1, prose(1), "a"), (None, prose(1), "a"), (None, prose(2), "a"), (None, prose(2), "a")])
+    assert sorted((r.doc_id or 0, r.text) for r in simhash.keep_one_each(near).collect()) == [(0, prose(2)), (1, prose(1))]
+
+    item = prose(3, 20)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    leaky = table([(None, f"{prose(4)} {item} {prose(5)}", "a"), (None, prose(6), "a"), (2, item, "a"), (2, prose(7), "a")])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, leaky, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in clean) == [(0, prose(6)), (2, prose(7))]
+
+    # one source takes each of its rows once
+    even = table([(None, prose(8), "a"), (None, prose(9), "a"), (3, prose(10), "a"), (3, prose(10), "a"), (4, prose(11), "a"), (5, None, "a")])
+    mixed = source_mix.mixed(even)
+    assert mixed.columns == even.columns
+    assert sorted(r.text for r in mixed.where("text is not null").collect()) == sorted(prose(n) for n in (8, 9, 10, 10, 11))
