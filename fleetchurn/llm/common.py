@@ -40,19 +40,22 @@ def row_keyed(df: DataFrame) -> tuple[DataFrame, str]:
     return kept(df.withColumn(name, F.monotonically_increasing_id().cast("string"))), name
 
 
-def numbered(df: DataFrame, groups: list[str], order: list[str], into: str = "place") -> DataFrame:
+def numbered(
+    df: DataFrame, groups: list[str], order: list[str], into: str = "place", ties: tuple[str, ...] = ()
+) -> DataFrame:
     """Add ``into``: each row's position, from 0 and without gaps, within its group.
 
     Rows are ordered by ``order`` (nulls last).  The table is range-partitioned by
     group and order, so a group of any size spreads over many tasks; each
     partition numbers its own rows and only the counts per partition and group
     are summed up.  Groups may be null.  ``order`` should end in a unique column
-    for the numbers to be the same on every run.
+    for the numbers to be the same on every run.  ``ties`` order rows that are equal
+    in it; they may be long texts, as they play no part in the partitioning.
     """
     key = [F.col(c).asc_nulls_last() for c in [*groups, *order]]
     placed = kept(
         df.repartitionByRange(*key)
-        .sortWithinPartitions(*key)
+        .sortWithinPartitions(*key, *ties)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_at", F.monotonically_increasing_id())
     )

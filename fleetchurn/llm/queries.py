@@ -22,8 +22,10 @@ from fleetchurn.llm import (
     shard_tree,
     simhash,
     source_mix,
+    text_likelihood,
     token_files,
     url_rules,
+    vector_codes,
     vector_graph,
 )
 from fleetchurn.session import checkpoint_dir
@@ -97,3 +99,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often a mix with source weights 1, 2, 3 in turn takes each document."""
     return source_mix.mix_counts(_table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability, learnt from six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return text_likelihood.score_documents(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"), held_out)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete vector as a code of 16 bytes, with its error and that of its label."""
+    codes, codebooks = vector_codes.compress(_table(spark, folder, "embeddings"))
+    digest = F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    return vector_codes.error_by_label(codes).select("vec_id", "code", "error", "label_error", digest)
