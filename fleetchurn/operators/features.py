@@ -90,12 +90,12 @@ def _activity_aggs(count_expr: Column, amount: Column, product_type: Column) ->
     ]
 
 
-def card_site_activity(purchases: DataFrame) -> DataFrame:
-    """Purchase count, amount and product-type counts per (card_id, site_id).
+def card_site_activity(purchases: DataFrame, *more: str) -> DataFrame:
+    """Purchase count, amount and product-type counts per (card_id, site_id), and per ``more`` columns.
 
     ``purchases`` holds one record per purchase.  A NULL site is its own group.
     """
-    return purchases.groupBy("card_id", "site_id").agg(
+    return purchases.groupBy("card_id", "site_id", *more).agg(
         *_activity_aggs(F.lit(1).cast("bigint"), F.col("transaction_amount"), F.col("product_type"))
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetchurn.operators.features import customer_profile
 from fleetchurn.sources.schemas import TELEMETRY_MEASURES
 
 CUSTOMER_PROPERTIES = [
@@ -41,8 +42,16 @@ def card_products(purchases: DataFrame, cards: DataFrame, customers: DataFrame)
     return pairs.join(owners, "card_id").join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
+def buying_customers(card_products_df: DataFrame, customers: DataFrame) -> DataFrame:
+    """The profiles of the customers in the (card, product) rows: those in the feature table."""
+    return customer_profile(customers).join(card_products_df.select("customer_id").distinct(), "customer_id", "left_semi")
+
+
 def entity_vertices(features: DataFrame, card_products_df: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per Customer, Card, Product and Country vertex."""
+    """One row per Customer, Card, Product and Country vertex.
+
+    ``features`` are the customers to show: the feature table or ``buying_customers``.
+    """
     customer_v = features.select(
         F.lit("Customer").alias("entity_type"),
         F.col("customer_id").alias("entity_id"),
@@ -84,8 +93,7 @@ def entity_edges(features: DataFrame, card_products_df: DataFrame, products: Dat
     rows: each row yields its owns edge and, when the product is listed, its
     purchases edge.
     """
-    # the product list is a fixed reference table: a bounded broadcast
-    listed = card_products_df.join(F.broadcast(products.select("product_name", "product_id")), "product_name", "left")
+    listed = card_products_df.join(products.select("product_name", "product_id"), "product_name", "left")
 
     def edge(src_type, src_id, rel, dst_type, dst_id):
         return F.struct(

@@ -29,7 +29,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetchurn.functions.hashing import hash32
+from fleetchurn.functions.hashing import hash32, uniform
 from fleetchurn.operators.prepare import Preparation, class_weight_values
 
 PREFIX = "p_"
@@ -137,20 +137,15 @@ def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationM
     return GBTClassificationModel(java.copyValues(shorter, jvm.org.apache.spark.ml.param.ParamMap()))
 
 
-def grid_search(classifier, grid: dict, train: DataFrame, folds: int = 3, parallelism: int = 8) -> list[tuple[dict, float]]:
-    """Every combination in ``grid`` with its cross-validated ROC AUC.
+def _settings(grid: dict) -> list[dict]:
+    return [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
 
-    ``grid`` maps classifier parameter names to candidate lists, and ``train``
-    holds ``prepared`` rows.  Boosted trees that differ in ``maxIter`` only come
-    from one fit, of which the first trees are scored.
-    """
-    lengths = grid.get("maxIter", []) if isinstance(classifier, GBTClassifier) else []
-    fitted = {name: values for name, values in grid.items() if not (lengths and name == "maxIter")}
-    settings = [dict(zip(fitted, values, strict=True)) for values in product(*fitted.values())]
+
+def _scores(classifier, settings: list[dict], lengths: list[int], parts: DataFrame, folds: list[int], parallelism: int) -> list[list[float]]:
+    """Per setting, its mean ROC AUC over the held-out ``folds``; one for each of ``lengths``, if there are any."""
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-    parts = seeded_folds(train, folds).persist()
 
-    def scores(task: tuple[dict, int]) -> list[float]:
+    def score(task: tuple[dict, int]) -> list[float]:
         chosen, fold = task
         longest = {"maxIter": max(lengths)} if lengths else {}
         params = {classifier.getParam(name): value for name, value in {**chosen, **longest}.items()}
@@ -158,15 +153,73 @@ def grid_search(classifier, grid: dict, train: DataFrame, folds: int = 3, parall
         held_out = parts.where(F.col("fold") == F.lit(fold))
         return [evaluator.evaluate(m.transform(held_out)) for m in ([first_trees(model, n) for n in lengths] or [model])]
 
+    with ThreadPool(parallelism) as pool:
+        tasks = [(chosen, fold) for chosen in settings for fold in folds]
+        found = pool.map(inheritable_thread_target(parts.sparkSession)(score), tasks, chunksize=1)
+    count = len(folds)
+    return [[sum(v) / count for v in zip(*found[i : i + count], strict=True)] for i in range(0, len(found), count)]
+
+
+def grid_search(classifier, grid: dict, train: DataFrame, folds: int = 3, parallelism: int = 8) -> list[tuple[dict, float]]:
+    """Every combination in ``grid`` with its cross-validated ROC AUC.
+
+    ``grid`` maps classifier parameter names to candidate lists, and ``train``
+    holds ``prepared`` rows.  Boosted trees that differ in ``maxIter`` only come
+    from one fit, of which the first trees are scored.
+    """
+    lengths = grid.get("maxIter", []) if isinstance(classifier, GBTClassifier) else []
+    settings = _settings({name: values for name, values in grid.items() if not (lengths and name == "maxIter")})
+    parts = seeded_folds(train, folds).persist()
     try:
-        with ThreadPool(parallelism) as pool:
-            tasks = [(chosen, fold) for chosen in settings for fold in range(folds)]
-            found = pool.map(inheritable_thread_target(train.sparkSession)(scores), tasks, chunksize=1)
+        means = _scores(classifier, settings, lengths, parts, list(range(folds)), parallelism)
     finally:
         parts.unpersist()
+    named = [[{**chosen, "maxIter": n} for n in lengths] or [chosen] for chosen in settings]
+    return [pair for names, values in zip(named, means, strict=True) for pair in zip(names, values, strict=True)]
+
+
+def halving_search(
+    classifier, grid: dict, train: DataFrame, folds: int = 3, finalists: int = 2, least_rows: int = 2000, parallelism: int = 8
+) -> list[tuple[dict, int, float]]:
+    """Find the best combination in ``grid`` without fitting all of them in full: successive halving.
+
+    All combinations start on a small seeded share of the customers with few
+    trees.  The best third goes on to three times as many of both, and so on; at
+    most ``finalists`` are cross-validated on everything.  Tables of up to
+    ``least_rows`` customers are used whole from the start.  Returns every
+    combination with the last round it took part in (from 1) and its ROC AUC
+    there; those with the highest round are cross-validated.
+    """
+    boosted = isinstance(classifier, GBTClassifier)
+    lengths = grid.get("maxIter", [classifier.getOrDefault("maxIter")]) if boosted else []
+    settings = _settings({name: values for name, values in grid.items() if not (boosted and name == "maxIter")})
+    rounds = 1
+    while len(settings) > finalists * 3 ** (rounds - 1):
+        rounds += 1
+    rows = train.count()
+    # a task per 20,000 customers: the many small fits wait for tasks, not for data
+    whole = seeded_folds(train, folds).coalesce(max(1, rows // 20_000)).persist()
+    draw = uniform(SEED, "search", F.col("customer_id"))
     results = []
-    for i, chosen in enumerate(settings):
-        means = [sum(values) / folds for values in zip(*found[i * folds : (i + 1) * folds], strict=True)]
-        named = [{**chosen, "maxIter": n} for n in lengths] or [chosen]
-        results += zip(named, means, strict=True)
+    try:
+        for number in range(1, rounds + 1):
+            part, last = 3 ** (rounds - number), number == rounds
+            share = max(1 / part, least_rows / max(rows, 1))
+            sample = whole if share >= 1 else whole.where(draw < share)
+            if boosted:
+                trees = lengths if last else [max(2, max(lengths) // part)]
+                means = _scores(classifier, settings, trees, sample, list(range(folds if last else 1)), parallelism)
+            else:
+                fewer = {} if last or not classifier.hasParam("numTrees") else {"numTrees": max(5, classifier.getNumTrees() // part)}
+                tried = classifier.copy({classifier.getParam(name): value for name, value in fewer.items()})
+                means = _scores(tried, settings, [], sample, list(range(folds if last else 1)), parallelism)
+            if last:
+                named = [[{**chosen, "maxIter": n} for n in lengths] or [chosen] for chosen in settings]
+                return results + [(s, number, v) for names, values in zip(named, means, strict=True) for s, v in zip(names, values, strict=True)]
+            ranked = sorted(zip(settings, means, strict=True), key=lambda found: -found[1][0])
+            kept = -(-len(ranked) // 3)
+            settings = [chosen for chosen, _ in ranked[:kept]]
+            results += [(chosen, number, value) for chosen, (value,) in ranked[kept:]]
+    finally:
+        whole.unpersist()
     return results

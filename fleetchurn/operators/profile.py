@@ -12,7 +12,10 @@ pass needs are a one-row-per-column table, broadcast explicitly.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,8 +92,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     counted = long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_values"))
     names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
     return (
-        F.broadcast(names)
-        .join(counted, "column_name", "left")
+        names.join(counted, "column_name", "left")
         .select("column_name", F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"))
     )
 
@@ -165,7 +167,7 @@ def approx_describe_numeric(df: DataFrame, columns: list[str], accuracy: int = 1
 def _all_columns(df: DataFrame, columns: list[str], stats: DataFrame) -> DataFrame:
     """Left-join per-column stats to the full column list, so all-NULL columns keep a row."""
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return F.broadcast(names).join(stats, "column_name", "left")
+    return names.join(stats, "column_name", "left")
 
 
 def corrected_skew(n: Column, g1: Column, m2: Column) -> Column:
@@ -223,10 +225,18 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
         .withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
         .select("column_name", "lo", "hi", "w")
     )
+    near = F.least(F.floor((F.col("value") - F.col("lo")) / F.col("w")) + 1, F.lit(bins))
+    # the division may round over a bound; the bounds as printed decide
+    exact = (
+        F.when(F.col("value") < F.col("lo") + (F.col("near") - 1) * F.col("w"), F.col("near") - 1)
+        .when((F.col("value") >= F.col("lo") + F.col("near") * F.col("w")) & (F.col("near") < bins), F.col("near") + 1)
+        .otherwise(F.col("near"))
+    )
     # one row per profiled column: a bounded broadcast
-    binned = long.join(F.broadcast(bounds), "column_name").select(
-        "column_name",
-        F.least(F.floor((F.col("value") - F.col("lo")) / F.col("w")) + 1, F.lit(bins)).cast("int").alias("bin"),
+    binned = (
+        long.join(F.broadcast(bounds), "column_name")
+        .withColumn("near", near)
+        .select("column_name", exact.cast("int").alias("bin"))
     )
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
     grid = bounds.select(
@@ -324,50 +334,53 @@ def density_curve(df: DataFrame, columns: list[str], points: int = 200) -> DataF
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 
-    Each row's values are exploded into (column_a, column_b) pairs with
-    ``a <= b`` - local work, no shuffle - and one aggregate keyed by the pair
-    (a few hundred groups, combined map-side) collects the co-moments.  Every
-    unordered pair is computed once and mirrored, so the matrix is exactly
-    symmetric.  NULL when fewer than 2 rows or either column is constant over
-    them; the diagonal is 1 otherwise.
+    Each task adds up products of columns, a matrix at a time, and sends one row
+    per pair; no input row is multiplied.  Values are taken relative to their
+    column's minimum, which keeps the sums precise.  Every unordered pair is
+    computed once and mirrored, so the matrix is exactly symmetric.  NULL when
+    fewer than 2 rows or either column is constant over them; the diagonal is 1
+    otherwise.
     """
-    values = F.array(
-        *[F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)]
-    )
-    pairs = (
-        df.select(values.alias("vals"))
-        .select("vals", F.explode("vals").alias("a"))
-        .select("a", F.explode("vals").alias("b"))
-        .filter((F.col("a.i") <= F.col("b.i")) & F.col("a.v").isNotNull() & F.col("b.v").isNotNull())
-    )
-    y, x = F.col("a.v"), F.col("b.v")
-    stats = pairs.groupBy(F.col("a.i").alias("i"), F.col("b.i").alias("j")).agg(
-        F.regr_count(y, x).alias("n"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
-    )
-    valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(valid, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
-    ))
-    mirrored = stats.select("i", "j", r.alias("r")).select(
-        F.explode(
-            F.array(
-                F.struct(F.col("i").alias("a"), F.col("j").alias("b"), F.col("r")),
-                F.struct(F.col("j").alias("a"), F.col("i").alias("b"), F.col("r")),
-            )
-        ).alias("e")
-    ).select("e.a", "e.b", "e.r").distinct()
-    spark = df.sparkSession
-    grid = spark.createDataFrame(
-        [(i, j, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)],
-        "a int, b int, column_a string, column_b string",
-    )
-    # the grid is one row per pair of profiled columns: a bounded broadcast
-    return F.broadcast(grid).join(mirrored, ["a", "b"], "left").select(
-        "column_a", "column_b", F.col("r").alias("correlation")
-    )
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    lowest = np.array([0.0 if v is None else v for v in values.agg(*[F.min(c) for c in columns]).first()])
+    i, j = (side.astype(np.int32) for side in np.triu_indices(len(columns)))
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, total, square, product = np.zeros((4, len(columns), len(columns)))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - lowest
+            here = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x)
+            count += here.T @ here
+            total += x.T @ here
+            square += (x * x).T @ here
+            product += x.T @ x
+        sums = [count[i, j], total[i, j], total[j, i], square[i, j], square[j, i], product[i, j]]
+        names = ["i", "j", "n", "x", "y", "xx", "yy", "xy"]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (i, j, *sums)], names=names)
+
+    sums = values.mapInArrow(products, "i int, j int, n double, x double, y double, xx double, yy double, xy double")
+    stats = sums.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
+
+    def deviation(squares: str, total: str) -> Column:
+        left = F.col(squares) - F.col(total) * F.col(total) / F.col("n")
+        # what rounding leaves of a constant column counts as none
+        return F.when(left > F.col(squares) * 1e-12, left)
+
+    spread = F.sqrt(deviation("xx", "x") * deviation("yy", "y"))
+    ratio = (F.col("xy") - F.col("x") * F.col("y") / F.col("n")) / spread
+    r = F.when(
+        (F.col("n") >= 2) & spread.isNotNull(),
+        F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), ratio))),
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    a, b = names[F.col("i")], names[F.col("j")]
+
+    def entry(first: Column, second: Column) -> Column:
+        return F.struct(first.alias("column_a"), second.alias("column_b"), F.col("r").alias("correlation"))
+
+    both = F.when(F.col("i") == F.col("j"), F.array(entry(a, b))).otherwise(F.array(entry(a, b), entry(b, a)))
+    return stats.withColumn("r", r).select(F.explode(both).alias("e")).select("e.*")
 
 
 def describe_categorical(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -14,16 +14,20 @@ sorted ``x_0 .. x_{n-1}`` lies at position ``p (n - 1)``.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(long: DataFrame, probs: list[float], partitions: int = 64) -> dict[str, list[float | None]]:
+def exact_quantiles(
+    long: DataFrame, probs: list[float], partitions: int = 64, interpolate: bool = True
+) -> dict[str, list[float | None]]:
     """``{column_name: [q(p) for p in probs]}`` over the non-NULL ``value`` of each column.
 
-    ``long`` has columns ``column_name`` and ``value`` (double).  Only
-    per-partition counts and the picked values reach the driver.
+    ``long`` has columns ``column_name`` and ``value`` (double).  Without
+    ``interpolate``, q(p) is the smallest value with at least the share p of the
+    column at or below it.  Only per-partition counts and the picked values reach the driver.
     """
     counts = long.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
     ranged = (
@@ -43,7 +47,7 @@ def exact_quantiles(long: DataFrame, probs: list[float], partitions: int = 64) -
         total = sum(n for _, n in parts)
         wanted = []
         for p in probs:
-            pos = p * (total - 1)
+            pos = p * (total - 1) if interpolate else max(math.ceil(Fraction(str(p)) * total) - 1, 0)
             wanted.append((pos, math.floor(pos), math.ceil(pos)))
         positions[column] = wanted
         ranks = sorted({k for _, lo, hi in wanted for k in (lo, hi)})

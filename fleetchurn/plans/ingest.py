@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetchurn.functions.timeutil import utc_date
+from fleetchurn.functions.timeutil import lit_utc_timestamp, utc_date
 from fleetchurn.operators import dedup, generate, quality
 from fleetchurn.sources import raw, schemas
 from fleetchurn.sources.store import TableStore
@@ -22,6 +22,8 @@ from fleetchurn.sources.store import TableStore
 CUSTOMERS_TABLE = "customers"
 CARDS_TABLE = "cards"
 TRANSACTIONS_TABLE = "transactions"
+# Only a table with derived purchase times has this column, which holds the delivered ones.
+DELIVERED_TIME = "delivered_date_time"
 
 
 class RejectedRows(ValueError):
@@ -98,11 +100,20 @@ def append_new_records(store: TableStore, records: DataFrame, table: str, tag: s
         store.overwrite(stored.join(older, "transaction_id", "left_anti").unionByName(news), table, tag=tag)
 
 
+def restore_delivered_times(store: TableStore, table: str = TRANSACTIONS_TABLE) -> None:
+    """Give purchases whose times were derived (``dated_transactions``) their delivered times back."""
+    if store.exists(table):
+        stored = store.read(table)
+        if DELIVERED_TIME in stored.columns:
+            delivered = stored.withColumn("transaction_date_time", F.col(DELIVERED_TIME))
+            store.overwrite(delivered.select(*schemas.TRANSACTION_COLUMNS), table)
+
+
 def append_transaction_batches(
     store: TableStore,
     records: DataFrame,
     table: str = TRANSACTIONS_TABLE,
-    days_per_commit: int = 180,
+    days_per_commit: int = 366,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Append load batches (calendar days of ``insert_timestamp``), oldest first.
@@ -111,15 +122,20 @@ def append_transaction_batches(
     group at most.  A day is skipped only while it holds exactly the records it
     was loaded with; one that has gained records is loaded again and adds what is
     new.  ``stop_after`` ends the run after that many commits, as a stop would.
+    Purchase times that were derived in the stored table are restored first.
     Returns the stored table.
     """
+    restore_delivered_times(store, table)
     prefix = f"batch-{table}"
-    records = records.withColumn("_load_date", utc_date(F.col("insert_timestamp")))
+    dated = records.withColumn("_load_date", utc_date(F.col("insert_timestamp")))
     done = loaded_batches(store, prefix)
-    pending = [(day, mark) for day, mark in _load_days(records) if mark not in done]
+    pending = [(day, mark) for day, mark in _load_days(dated) if mark not in done]
     for commits, start in enumerate(range(0, len(pending), days_per_commit), 1):
         days, marks = zip(*pending[start : start + days_per_commit], strict=True)
-        batch = records.filter(F.col("_load_date").isin(*days)).drop("_load_date")
+        # a range on the stored column, by which files of other days can be skipped
+        loaded = F.col("insert_timestamp")
+        within = dated.where((loaded >= lit_utc_timestamp(days[0])) & (loaded < lit_utc_timestamp(days[-1] + _dt.timedelta(1))))
+        batch = within.where(F.col("_load_date").isin(*days)).drop("_load_date")
         append_new_records(store, batch, table, f"{prefix}:{'|'.join(marks)}")
         if commits == stop_after:
             break
@@ -160,8 +176,15 @@ def dated_cards(spark: SparkSession, source_dir: str, store: TableStore, seed: i
 
 
 def dated_transactions(spark: SparkSession, source_dir: str, store: TableStore, seed: int = 0, as_of=_dt.date(2026, 1, 1)) -> DataFrame:
-    """Store a transaction table whose purchase days are derived."""
+    """Replace the stored transaction table with one whose purchase days are derived; returns the days.
+
+    New deliveries are appended first.  The delivered times stay in a column of
+    their own, from which the next load restores them.
+    """
     records = raw.transactions(spark, source_dir)
+    purchases = append_transaction_batches(store, records)
     cards = dedup.unique_cards(raw.cards(spark, source_dir))
-    dated = generate.transaction_dates(dedup.first_deliveries(records), cards, seed, as_of, sample_source=records)
-    return store.overwrite(dated, "dated_transactions")
+    dates = generate.transaction_dates(purchases, cards, seed, as_of, sample_source=records)
+    kept = purchases.withColumn(DELIVERED_TIME, F.col("transaction_date_time"))
+    stored = store.overwrite(_replace_columns(kept, dates.drop("card_id"), "transaction_id"), TRANSACTIONS_TABLE)
+    return stored.select(*dates.columns)

@@ -9,6 +9,7 @@ published through the store's commit log.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -153,16 +154,20 @@ def churn_model_training(store: TableStore, features: DataFrame) -> DataFrame:
 
 
 def model_grid_search(store: TableStore, features: DataFrame, grids: dict | None = None, folds: int = 3) -> DataFrame:
-    """Per family: cross-validated ROC AUC of the best settings, and its test ROC AUC."""
+    """Per family: the best settings with their cross-validated ROC AUC, and the refitted model's test ROC AUC.
+
+    ``model_search`` stores how far every candidate came, and its ROC AUC there.
+    """
     grids = grids or GRIDS
     data = prepare_training_data(store, features)
-    rows = []
+    rows, tried = [], []
     for family, grid in grids.items():
         classifier, weight_mode = classifier_for(family, data)
         train = models.with_weights(data.train, weight_mode) if weight_mode else data.train.withColumn("weight", F.lit(1.0))
         train = models.prepared(data.prep, train)
-        scores = models.grid_search(classifier, grid, train, folds=folds)
-        params, cv_auc = max(scores, key=lambda x: x[1])
+        scores = models.halving_search(classifier, grid, train, folds=folds)
+        tried += [(family, json.dumps(params, sort_keys=True), number, auc) for params, number, auc in scores]
+        params, _, cv_auc = max(scores, key=lambda x: x[1:])
         best = classifier.fit(train, {classifier.getParam(name): value for name, value in params.items()})
         model = PipelineModel([data.prep.transformer(models.PREFIX), models.assembler(data.prep), best])
         save_model(store, model, f"best_{family}")
@@ -170,7 +175,10 @@ def model_grid_search(store: TableStore, features: DataFrame, grids: dict | None
         test_auc = metrics.roc_auc_value(
             scored.select(F.col("label").cast("int").alias("label"), F.col("probability").alias("score"))
         )
-        rows.append((family, json.dumps(params, sort_keys=True), len(scores), cv_auc, test_auc))
+        candidates = math.prod(len(values) for values in grid.values())
+        rows.append((family, json.dumps(params, sort_keys=True), candidates, cv_auc, test_auc))
+    search = store.spark.createDataFrame(tried, "model_family string, params string, last_round int, roc_auc double")
+    store.overwrite(search.coalesce(1), "model_search")
     return store.spark.createDataFrame(
         rows, "model_family string, best_params string, candidates int, cv_roc_auc double, test_roc_auc double"
     )

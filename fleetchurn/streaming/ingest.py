@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fleetchurn.plans.ingest import TRANSACTIONS_TABLE, append_new_records
+from fleetchurn.plans.ingest import TRANSACTIONS_TABLE, append_new_records, restore_delivered_times
 from fleetchurn.sources import schemas
 from fleetchurn.sources.store import TableStore
 from fleetchurn.streaming.common import checkpoint_location, run_to_end
@@ -17,6 +17,7 @@ def stream_transaction_ingest(store: TableStore, stream: DataFrame, table: str =
     ids, so the stored table itself is the de-duplication state and no
     per-id state grows inside the streaming query.
     """
+    restore_delivered_times(store, table)
     prefix = f"stream-{name}"
 
     def write_batch(batch: DataFrame, epoch: int) -> None:

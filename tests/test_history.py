@@ -68,7 +68,8 @@ def test_retention_counts_buyers_per_month(spark):
     assert got == [(0, 2, 1, 0.5), (1, 2, 0, 0.0), (2, 2, 2, 1.0)]
 
 
-def test_reconciliation_agrees_after_a_load_and_shows_a_doubled_purchase(spark, odd):
+def test_reconciliation_agrees_after_a_load_and_shows_a_doubled_purchase(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(TableStore, "for_source", lambda spark, source_dir: TableStore(spark, str(tmp_path / "store")))
     rows = {r.stage: (r.txn_count, r.txn_value) for r in jobs.refresh_reconciliation(spark, odd).collect()}
     assert rows["delivered"] == rows["stored"] == rows["wide"]
     assert rows["wide"] == tuple(a + b for a, b in zip(rows["no_customer"], rows["features"], strict=True))
