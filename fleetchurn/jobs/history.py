@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetchurn.functions.timeutil import lit_utc_timestamp
 from fleetchurn.jobs.inputs import DEFAULT_AS_OF, Inputs
-from fleetchurn.operators import dedup, features, history
+from fleetchurn.operators import dedup, drift, features, history, observed
 from fleetchurn.plans import ingest
+from fleetchurn.plans import observed as observed_plans
 from fleetchurn.sources import raw, schemas
 from fleetchurn.sources.store import TableStore
 
 EARLIER_DAY = _dt.date(2025, 7, 1)
+SNAPSHOT_DAYS = [_dt.date(2025, month, 1) for month in (1, 4, 7, 10)]
+BUYING_WINDOW = 90
 
 
 def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,24 +29,24 @@ def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.overwrite(versions, "customer_versions")
 
 
-def features_as_known(spark: SparkSession, source_dir: str, day: _dt.date) -> DataFrame:
-    """The feature table as it could be built at the start of ``day``, from what was loaded by then.
-
-    A card updated since had been active.
-    """
-    i = Inputs(spark, source_dir)
+def _tables_as_known(i: Inputs, day: _dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Purchases, cards and customers as loaded by the start of ``day``; a card updated since had been active."""
     midnight = lit_utc_timestamp(_dt.datetime.combine(day, _dt.time()))
     unchanged = F.col("update_timestamp") < midnight
     cards = i.raw_cards.where(F.col("insert_timestamp") < midnight)
     cards = cards.withColumn("card_status", F.when(unchanged, F.col("card_status")).otherwise(F.lit("Active")))
-    return features.customer_features(
+    return (
         dedup.first_deliveries(i.raw_transactions.where(F.col("insert_timestamp") < midnight)),
         dedup.unique_cards(cards),
         dedup.current_customers(i.raw_customers.where(unchanged)),
-        day,
     )
 
 
+def features_as_known(spark: SparkSession, source_dir: str, day: _dt.date) -> DataFrame:
+    """The feature table as it could be built at the start of ``day``, from what was loaded by then."""
+    return features.customer_features(*_tables_as_known(Inputs(spark, source_dir), day), day)
+
+
 def customer_feature_changes(
     spark: SparkSession, source_dir: str, earlier: _dt.date = EARLIER_DAY, later: _dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -75,3 +79,30 @@ def refresh_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         store.read("transaction_wide"),
         store.read("customer_features"),
     )
+
+
+def observed_churn_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers as known on past days, labelled by whether they bought in the months after; stored for training."""
+    i = Inputs(spark, source_dir)
+    later = observed.later_buyers(i.purchases, i.cards, i.customers, SNAPSHOT_DAYS, BUYING_WINDOW).checkpoint()
+    snapshots = []
+    for day in SNAPSHOT_DAYS:
+        purchases, cards, customers = _tables_as_known(i, day)
+        known = features.customer_features(purchases, cards, customers, day)
+        recent = observed.recent_buyers(purchases, cards, day, BUYING_WINDOW)
+        snapshots.append(observed.labelled_snapshot(known, recent, later, day))
+    store = TableStore.for_source(spark, source_dir)
+    return store.overwrite(reduce(DataFrame.unionByName, snapshots), observed_plans.OBSERVED_TABLE)
+
+
+def observed_churn_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn from the earlier snapshots which customers stop buying, and foretell it for the latest."""
+    snapshots = observed_churn_table(spark, source_dir)
+    return observed_plans.backtest(TableStore.for_source(spark, source_dir), snapshots, SNAPSHOT_DAYS[-1])
+
+
+def feature_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each feature has moved since the earlier feature table."""
+    old = features_as_known(spark, source_dir, EARLIER_DAY)
+    new = Inputs(spark, source_dir).features()
+    return drift.population_stability(old, new, schemas.NUMERIC_FEATURES, list(schemas.ONE_HOT_VALUES))

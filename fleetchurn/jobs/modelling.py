@@ -128,3 +128,10 @@ def batch_score(spark: SparkSession, source_dir: str) -> DataFrame:
     features = _features(spark, source_dir)
     model = training.saved_final_model(spark, store, features)
     return training.batch_score(model, features).select("customer_id", "predictions")
+
+
+def churn_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The features that the saved churn model relies on, strongest first."""
+    store = TableStore.for_source(spark, source_dir)
+    model = training.saved_final_model(spark, store, _features(spark, source_dir))
+    return training.churn_drivers(store, model)

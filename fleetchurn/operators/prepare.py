@@ -243,11 +243,17 @@ class Preparation:
         return cls(**json.loads(text))
 
 
-def fit_preparation(train: DataFrame, vocabulary: dict[str, list[str]] | None = None, trim_cuts: dict | None = None) -> Preparation:
+def fit_preparation(
+    train: DataFrame,
+    vocabulary: dict[str, list[str]] | None = None,
+    trim_cuts: dict | None = None,
+    logged: list[str] | None = None,
+) -> Preparation:
     """Fit log flags and scaling statistics on training feature rows only."""
+    logged = logged or LOGGED_FEATURES
     vocabulary = vocabulary or ONE_HOT_VALUES
-    flags = all_ones_flags(train, LOGGED_FEATURES)
-    unscaled = Preparation(log_flags=flags, vocabulary=vocabulary, stats={}, trim_cuts=trim_cuts or {})
+    flags = all_ones_flags(train, logged)
+    unscaled = Preparation(log_flags=flags, vocabulary=vocabulary, stats={}, trim_cuts=trim_cuts or {}, logged=logged)
     stats = mean_and_deviation(train, unscaled.raw_sql())
     unscaled.stats = {k: [m, s] for k, (m, s) in stats.items()}
     return unscaled

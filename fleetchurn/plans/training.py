@@ -15,7 +15,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetchurn.operators import metrics, models, prepare
+from fleetchurn.operators import importance, metrics, models, prepare
+from fleetchurn.sources.schemas import NUMERIC_FEATURES, ONE_HOT_VALUES
 from fleetchurn.sources.store import TableStore
 
 ROWS_TABLE = "training_rows"
@@ -184,6 +185,35 @@ def model_grid_search(store: TableStore, features: DataFrame, grids: dict | None
     )
 
 
+def churn_drivers(store: TableStore, model: PipelineModel, seed: int = 0) -> DataFrame:
+    """The features by how much the model's test ROC AUC drops when their values are shuffled.
+
+    Scores the stored 'test' rows.  A feature the model does not use drops nothing;
+    without both classes among the rows there is nothing to compare.
+    """
+    features = [*NUMERIC_FEATURES, *ONE_HOT_VALUES]
+    test = models.labelled(store.read(ROWS_TABLE).where(F.col("split") == F.lit("test")))
+    cases = importance.shuffled_features(test, features, "customer_id", seed)
+    scored = models.churn_probability(model, cases).select(
+        "shuffled", F.col("label").cast("int").alias("label"), F.col("probability").alias("score")
+    )
+    scored = scored.checkpoint(eager=True)
+
+    def auc(name: str | None) -> float | None:
+        # rounded, as sums in another order differ in the last digits
+        value = metrics.roc_auc_value(scored.where(F.col("shuffled").eqNullSafe(F.lit(name))))
+        return None if value is None else round(value, 12)
+
+    baseline = auc(None)
+    found = [(name, auc(name)) for name in features]
+    rows = [(name, baseline, value, None if value is None else baseline - value) for name, value in found]
+    rows.sort(key=lambda r: (-(r[3] or 0.0), r[0]))
+    ranked = [(*r, place if baseline is not None else None) for place, r in enumerate(rows, 1)]
+    return store.spark.createDataFrame(
+        ranked, "feature string, baseline_auc double, shuffled_auc double, auc_drop double, driver_rank int"
+    )
+
+
 def batch_score(model: PipelineModel, customers: DataFrame) -> DataFrame:
     """``predictions`` 1.0 when the churn probability exceeds 0.5, else 0.0, per input row."""
     scored = models.churn_probability(model, customers)

@@ -27,6 +27,29 @@ def test_density_matches_direct_kernel_sum(spark, sf001):
         assert r["density"] == pytest.approx(expected, rel=1e-9, abs=1e-15)
 
 
+def test_correlations_match_numpy_and_constant_columns_have_none(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(1e6, 1.0, (200, 3))
+    rows = [(float(a), float(b) if i % 7 else None, float(a + c), 0.1) for i, (a, b, c) in enumerate(x)]
+    table = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5)
+    got = {(r.column_a, r.column_b): r.correlation for r in profile.correlation_matrix(table, list("abcd")).collect()}
+    assert len(got) == 16 and all(got[p, q] == got[q, p] for p, q in got)
+    values = np.array([[np.nan if v is None else v for v in row] for row in rows])
+    for p, q in [("a", "b"), ("a", "c"), ("b", "c")]:
+        both = values[:, ["abcd".index(p), "abcd".index(q)]]
+        both = both[~np.isnan(both).any(axis=1)]
+        assert got[p, q] == pytest.approx(np.corrcoef(both.T)[0, 1], abs=1e-9)
+    assert got["a", "a"] == 1.0 and all(got["d", c] is None for c in "abcd")
+
+
+def test_histogram_values_lie_within_the_printed_bounds(spark):
+    rng = np.random.default_rng(2)
+    values = [20.40, 21.25, 20.74, *np.round(rng.uniform(20.40, 21.25, 3000), 2).tolist()]
+    bins = profile.histogram(spark.createDataFrame([(v,) for v in values], "v double"), ["v"]).orderBy("bin").collect()
+    expected = [sum(b.lower <= v and (v < b.upper or b.bin == 10) for v in values) for b in bins]
+    assert [b["count"] for b in bins] == expected and sum(expected) == len(values)
+
+
 @pytest.fixture(scope="module")
 def data(spark, sf01):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-families-"))
@@ -59,20 +82,30 @@ def test_grid_search_reports_each_family(spark, data):
     assert json.loads(result[0].best_params)["maxDepth"] in (2, 4)
 
 
-def test_grid_search_compares_every_setting_by_default(spark, data, monkeypatch):
-    store, prepared = data
-    compared = {}
-
-    def first_only(classifier, grid, train, folds):
-        compared[type(classifier).__name__] = {name: len(values) for name, values in grid.items()}
-        return [({name: values[0] for name, values in grid.items()}, 0.5)]
-
-    monkeypatch.setattr(models, "grid_search", first_only)
-    training.model_grid_search(store, prepared.rows.drop("split"))
-    assert compared == {
-        "RandomForestClassifier": {"minInstancesPerNode": 3, "maxDepth": 3},
-        "GBTClassifier": {"stepSize": 3, "maxDepth": 3, "minInstancesPerNode": 2, "subsamplingRate": 3, "maxIter": 3},
-    }
+def test_default_search_compares_every_setting(spark, sf001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-search-"))
+    found = {r.model_family: r for r in training.model_grid_search(store, Inputs(spark, sf001).features()).collect()}
+    assert {family: r.candidates for family, r in found.items()} == {"random_forest": 9, "boosted_trees": 162}
+    tried = {family: set() for family in found}
+    last = {family: {} for family in found}
+    for r in store.read("model_search").collect():
+        params = json.loads(r.params)
+        if params.get("maxIter") in (None, 75):  # lengths of one fit are told apart in the last round only
+            tried[r.model_family].add(json.dumps({k: v for k, v in params.items() if k != "maxIter"}, sort_keys=True))
+        last[r.model_family].setdefault(r.last_round, []).append(r.roc_auc)
+    assert {family: len(settings) for family, settings in tried.items()} == {"random_forest": 9, "boosted_trees": 54}
+    for family, rounds in last.items():
+        assert found[family].cv_roc_auc == max(rounds[max(rounds)])
+
+
+def test_halving_keeps_the_best_third(spark, data):
+    _, prepared = data
+    train = models.prepared(prepared.prep, models.with_weights(prepared.train, "balanced"))
+    found = models.halving_search(models.decision_tree(), {"maxDepth": [1, 2, 3], "minInstancesPerNode": [1, 50]}, train)
+    rounds = [number for _, number, _ in found]
+    assert len(found) == 6 and rounds.count(1) == 4 and rounds.count(2) == 2
+    every = dict((json.dumps(s), auc) for s, auc in models.grid_search(models.decision_tree(), {"maxDepth": [1, 2, 3], "minInstancesPerNode": [1, 50]}, train))
+    assert all(auc == pytest.approx(every[json.dumps(s)]) for s, number, auc in found if number == 2)
 
 
 def test_shorter_boosted_models_come_from_one_fit(spark, data):

@@ -86,3 +86,18 @@ def test_dated_cards_replace_the_stored_ones(spark, sf001, tmp_path):
     assert stored.columns == raw.cards(spark, sf001).columns
     assert stored.count() == dates.count() == raw.cards(spark, sf001).select("card_id").distinct().count()
     assert stored.where("card_status = 'Inactive' and card_start_date is not null and card_inactive_date is null").isEmpty()
+
+
+def test_dated_purchases_replace_the_stored_ones_until_the_next_load(spark, sf001, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    records = raw.transactions(spark, sf001)
+    delivered = ingest.append_transaction_batches(store, records)
+    dates = ingest.dated_transactions(spark, sf001, store)
+    stored = store.read("transactions")
+    same = stored.select(*dates.columns)
+    assert same.exceptAll(dates).isEmpty() and dates.exceptAll(same).isEmpty()
+    assert stored.where("transaction_date_time != date_trunc('day', transaction_date_time)").isEmpty()
+    assert dates.count() == delivered.count()
+    again = ingest.append_transaction_batches(store, records)
+    assert again.columns == delivered.columns == store.read("transactions").columns
+    assert again.exceptAll(delivered).isEmpty() and delivered.exceptAll(again).isEmpty()
