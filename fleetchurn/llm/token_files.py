@@ -35,8 +35,8 @@ _LOW = np.uint64(1 << 31)
 _MASK = np.uint64((1 << PRECISION) - 1)
 #: UTF-8 bytes of text per partition, and so per file.
 FILE_BYTES = 32 << 20
-#: Words remembered per worker.
-REMEMBERED = 800_000
+#: Words that a worker remembers at least; those not seen since twice as many are forgotten.
+REMEMBERED = 400_000
 
 FORMAT = (
     "part int, block int, doc_ids array<long>, lengths array<long>, first_token long, tokens long, crc32 long, "
@@ -123,24 +123,61 @@ class WordEncoder:
     """
 
     _controls = b"\x1c\x1d\x1e\x1f"
+    _closing = "</w>"  # ends the last token of every run of letters
+    _marks = ",.;:!?"
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         joined, lower, upper, *apart = map(self._library, ["a b c\nd", "word", "Word", "a", "b", "c", "d"])
         self._splits = joined.tolist() == np.concatenate(apart).tolist() and lower.tolist() == upper.tolist()
+        tokens = self._tokenizer.get_vocab()
+        self._closes = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        self._closes[[i for token, i in tokens.items() if token.endswith(self._closing)]] = True
+        # marks behind a word that are tokens of their own
+        self._mark_ids = {
+            m: self._library(m).tobytes()
+            for m in self._marks
+            if self._closes.any() and self._library(f"word{m}").tolist() == [*lower.tolist(), *self._library(m).tolist()]
+        }
 
     def _library(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode new words of letters alone in one call; a closing token ends each."""
+        if words:
+            found = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, dtype="<u4")
+            cuts = [0, *((np.flatnonzero(self._closes[ids]) + 1) * 4).tolist()]
+            raw = ids.tobytes()
+            self._known.update(zip(words, (raw[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+
+    def _learn_others(self, words: list[str]) -> None:
+        """Encode other new words in one call, and tell their ids apart by their places."""
+        if words:
+            found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            begins = np.cumsum([0, *(len(w) + 1 for w in words)])
+            firsts = np.fromiter((first for first, _ in found.offsets), dtype=np.int64, count=len(found.ids))
+            cuts = (np.searchsorted(firsts, begins) * 4).tolist()
+            self._known.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+
     def _learn(self, words: list[str]) -> None:
-        """Encode new words in one call, and tell their ids apart by their places."""
-        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        begins = np.cumsum([0, *(len(w) + 1 for w in words)])
-        firsts = np.fromiter((first for first, _ in found.offsets), dtype=np.int64, count=len(found.ids))
-        cuts = (np.searchsorted(firsts, begins) * 4).tolist()
-        self._known.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+        if not self._closes.any():
+            return self._learn_others(words)
+        marked = [w for w in words if w[-1] in self._mark_ids and w[:-1].isalpha()]
+        stems = {w[:-1] for w in marked} | {w for w in words if w.isalpha()}
+        self._learn_letters([w for w in stems if not self._recall(w)])
+        self._known.update((w, self._known[w[:-1]] + self._mark_ids[w[-1]]) for w in marked)
+        self._learn_others([w for w in words if w not in self._known])
+
+    def _recall(self, word: str) -> bool:
+        """Whether the word is remembered; one not seen for long becomes recent again."""
+        if word not in self._known and word in self._older:
+            self._known[word] = self._older[word]
+        return word in self._known
 
     def _plain(self, text: str) -> bool:
         try:
@@ -155,13 +192,10 @@ class WordEncoder:
         words = split.flatten()
         full = pc.not_equal(words, "")  # around leading and trailing space
         numbered = words.filter(full).dictionary_encode()
-        distinct, which = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
-        new = [w for w in distinct if w not in self._known]
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
-            new = distinct
-        if new:
-            self._learn(new)
+        distinct, which = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), numbered.indices.to_numpy()
+        if len(self._known) > REMEMBERED:
+            self._known, self._older = {}, self._known
+        self._learn([w for w in distinct if not (w in self._known or self._recall(w))])
         ids = [self._known[w] for w in distinct]
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         starts = np.cumsum(lengths) - lengths
@@ -188,7 +222,7 @@ def _by_length(texts: list[str | None]) -> Iterator[list[str]]:
     for text in texts:
         group.append(text or "")
         size += len(group[-1])
-        if size > 4_000_000:
+        if size > 8_000_000:
             yield group
             group, size = [], 0
     yield group
