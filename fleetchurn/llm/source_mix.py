@@ -6,22 +6,25 @@ source shifts a grid of whole numbers over the line, and a document is emitted
 once for every grid point in it.  Since neighbours on the line have similar
 sizes, the words taken stay close to the target.
 
-A document that holds a notable part of its source could miss the target on its
-own.  Such large documents get whole expected numbers, rounded up or down so
-that the words so far stay closest to the target, and what they leave over or
-lack is spread evenly over the smaller documents' expected numbers.
+Where a few large documents hold much of a source, the grid can still miss the
+target.  The source's rate, the length of each document on the line, is therefore
+chosen among many near the plain one, as the one whose words come closest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetchurn.llm.common import free_name, numbered, row_keyed
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: A document is large from this part of its source's words on, so a source has fewer than 1 / LARGE of them.
-LARGE = 1 / 200
+#: Rates tried for a source, as parts of the plain one: from 30% below to 30% above.
+RATES = [1 + step / 200 for step in range(-60, 61)]
 
 
 def _weight_of(place: Column, weights: tuple[float, ...]) -> Column:
@@ -59,43 +62,36 @@ def source_targets(
     )
 
 
-def _rounded(large: Column, rate: Column) -> Column:
-    """Whole copies of the large documents, largest first, and the words still owed after them."""
-    nothing = F.array().cast("array<struct<place: long, copies: long>>")
-
-    def add(done: Column, doc: Column) -> Column:
-        owed = done["owed"] + doc["size"] * rate
-        copies = F.greatest(F.floor(rate), F.least(F.ceil(rate), F.round(owed / doc["size"]).cast("long")))
-        return F.struct(
-            (owed - copies * doc["size"]).alias("owed"),
-            F.concat(done["copies"], F.array(F.struct(doc["place"].alias("place"), copies.alias("copies")))).alias("copies"),
-        )
-
-    return F.aggregate(large, F.struct(F.lit(0.0).alias("owed"), nothing.alias("copies")), add)
-
-
-def _source_rates(placed: DataFrame, targets: DataFrame, most_copies: float) -> DataFrame:
-    """``targets`` with the ``whole`` copies of large documents by place, and the ``rate`` of all others."""
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    large = (
-        placed.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .where(F.col("size") > F.col("source_size") * F.lit(LARGE))
-        .groupBy(F.col("_source").alias("_large_source"))
-        .agg(F.sort_array(F.collect_list(F.struct("size", "place")), asc=False).alias("large"), F.sum("size").alias("held"))
+def _source_rates(placed: DataFrame, targets: DataFrame, offset: Column, most_copies: float) -> DataFrame:
+    """``targets`` with the ``rate`` of each source whose words come closest to the target; ties to the plain rate."""
+    plain = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    targets = targets.withColumn("plain", plain)
+
+    def tried(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, place, plain, offset = (batch.column(c).to_numpy() for c in ("size", "place", "plain", "offset"))
+            source = batch.column("source").dictionary_encode("encode")
+            which, names = source.indices.to_numpy(), source.dictionary
+            for step, part in enumerate(RATES):
+                rate = np.minimum(plain * part, most_copies)
+                copies = np.floor((place + 1) * rate + offset) - np.floor(place * rate + offset)
+                columns = [names, pa.array(np.full(len(names), step)), pa.array(np.bincount(which, size * copies, len(names)))]
+                yield pa.RecordBatch.from_arrays(columns, names=["source", "step", "taken"])
+
+    rows = placed.join(targets, F.col("source").eqNullSafe(F.col("_source")))
+    # a row for every rate of a source
+    taken = (
+        rows.select("source", "size", "place", "plain", offset.alias("offset"))
+        .mapInArrow(tried, "source string, step long, taken double")
+        .groupBy(F.col("source").alias("_tried"), "step")
+        .agg(F.sum("taken").alias("taken"))
     )
-    left = F.col("source_size") - F.coalesce("held", F.lit(0))
-    even = F.col("rate") + F.coalesce("rounded.owed", F.lit(0.0)) / left
+    part = F.element_at(F.array(*[F.lit(p) for p in RATES]), (F.col("step") + 1).cast("int"))
+    miss = F.struct(F.abs(F.col("taken") - F.col("target")), F.abs(part - 1), part)
     return (
-        targets.withColumn("rate", rate)
-        .join(large, F.col("_source").eqNullSafe(F.col("_large_source")), "left")
-        .withColumn("rounded", _rounded(F.col("large"), F.col("rate")))
-        .select(
-            "_source",
-            "source_size",
-            "target",
-            F.map_from_entries("rounded.copies").alias("whole"),
-            F.when(left > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(most_copies)), even))).otherwise(0.0).alias("rate"),
-        )
+        taken.join(targets, F.col("_tried").eqNullSafe(F.col("_source")))
+        .groupBy("_source", "source_size", "target")
+        .agg(F.min_by(F.least(F.col("plain") * part, F.lit(float(most_copies))), miss).alias("rate"))
     )
 
 
@@ -129,9 +125,9 @@ def mix_counts(
     targets = source_targets(placed, weights, most_copies).select(F.col("source").alias("_source"), "source_size", "target")
     offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(1 << 30)) / F.lit(float(1 << 30))
     crossed = F.floor((F.col("place") + 1) * F.col("rate") + offset) - F.floor(F.col("place") * F.col("rate") + offset)
-    copies = F.coalesce(F.element_at("whole", F.col("place")), F.least(crossed, F.ceil("rate")))
+    copies = F.least(crossed, F.ceil("rate"))  # rounding on a long line could add one
     return (
-        placed.join(_source_rates(placed, targets, most_copies), F.col("source").eqNullSafe(F.col("_source")))
+        placed.join(_source_rates(placed, targets, offset, most_copies), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", copies.cast("long"))
         .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *names)
     )
