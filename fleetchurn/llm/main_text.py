@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -98,6 +98,10 @@ BESIDE_NAMES = set(
     "site main page global top bottom primary secondary post entry article user list item box bar container wrapper wrap "
     "inner block section area slot unit card body text title form links link buttons button icons posts articles stories".split()
 )
+#: Beginnings of names that mark comments, notices and sign-ups whatever words stand beside them ...
+ASIDE_STEMS = ("comment", "cookie", "newsletter", "disqus")
+#: ... but for these: "has-comments" is said of a page.
+OF_THE_PAGE = {"has", "with", "without", "no"}
 #: Elements that stay within a line; all others break it.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q ruby rp rt s samp small span "
@@ -113,8 +117,9 @@ _TOKEN = re.compile(
     r"|(?P<text>[^<]+|<)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_UNSEEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_UNSEEN_STYLE = re.compile(r"display\s*:\s*none", re.I)
+_FORM_END = re.compile(r"</form", re.I)
 _HIDDEN = set(HIDDEN.split())
 
 
@@ -136,23 +141,42 @@ class _Open(NamedTuple):
     hidden: bool
 
 
+@lru_cache(1 << 12)
+def _marks(attributes: str) -> tuple[frozenset[str], bool]:
+    """The names in an element's class, id and role, and whether it is hidden."""
+    own: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        own.setdefault(name.lower(), "".join(values))
+    names = " ".join(own.get(x, "") for x in ("class", "id", "role")).lower().split()
+    hidden = "hidden" in own or own.get("aria-hidden", "").lower() == "true" or bool(_UNSEEN_STYLE.search(own.get("style", "")))
+    return frozenset(names), hidden
+
+
 def _named(attributes: str, names: set[str]) -> bool:
     """Whether a class, id or role is one of ``names``, alone or with words that leave its meaning."""
-    for name in " ".join(" ".join(x) for x in _NAMES.findall(attributes)).lower().split():
+    for name in _marks(attributes)[0]:
         parts = {x for x in re.split(r"[^a-z0-9]+", name) if x and not x.isdigit()}
         if not parts.isdisjoint(names) and parts <= ASIDE_NAMES | BESIDE_NAMES:
             return True
+        if parts.isdisjoint(OF_THE_PAGE) and any(x.startswith(ASIDE_STEMS) for x in parts):
+            return True
     return False
 
 
-def _opened(tag: str, more: str, around: _Open) -> _Open:
-    aside = around.aside or tag in ASIDE or (tag == "header" and not around.inside)
+def _opened(tag: str, more: str, around: _Open, wraps_page: bool = False) -> _Open:
+    aside = around.aside or (tag in ASIDE and not wraps_page) or (tag == "header" and not around.inside)
     if more and not aside and tag not in ("main", "body", "html"):
         aside = _named(more, ASIDE_ARTICLES if tag == "article" else ASIDE_NAMES)
-    hidden = around.hidden or tag in _HIDDEN or bool(more and _UNSEEN.search(more))
+    hidden = around.hidden or tag in _HIDDEN or bool(more and _marks(more)[1])
     return _Open(tag, around.inside or tag in ARTICLE, aside, hidden)
 
 
+def _wraps_page(page: str, start: int) -> bool:
+    """Whether the form that starts here holds most of the page, as on sites built around one form."""
+    end = _FORM_END.search(page, start)
+    return 2 * ((end.start() if end else len(page)) - start) > len(page)
+
+
 def text_blocks(page: str | None) -> list[Block]:
     """The visible blocks of a page, in order; broken and unclosed markup is taken as it comes."""
     blocks: list[Block] = []
@@ -188,7 +212,7 @@ def text_blocks(page: str | None) -> list[Block]:
             if tag in VOID or not (token["more"] or any(x.tag == tag for x in stack[1:])):
                 continue
             # an inline element can be hidden or an advert, too
-            if not token["close"] and not (_NAMES.search(token["more"]) or _UNSEEN.search(token["more"])):
+            if not token["close"] and not (_marks(token["more"])[0] or _marks(token["more"])[1]):
                 continue
             if not token["close"] and _opened(tag, token["more"], stack[-1])[1:] == stack[-1][1:]:
                 continue
@@ -199,7 +223,7 @@ def text_blocks(page: str | None) -> list[Block]:
             if stack[-1].tag == "p" and tag not in INLINE:
                 stack.pop()
             if not token["more"].endswith("/"):
-                stack.append(_opened(tag, token["more"], stack[-1]))
+                stack.append(_opened(tag, token["more"], stack[-1], tag == "form" and _wraps_page(page, token.start())))
         else:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
