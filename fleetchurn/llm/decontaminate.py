@@ -81,9 +81,9 @@ def contained_items(
     Returns ``doc_id, item_id, shared, shingles, containment``: distinct shingles
     the document shares, distinct shingles of the item, and their ratio.
 
-    Texts are compared as lower-cased runs of letters and digits.  A text of
-    fewer than ``words`` words is one shingle of them all, so a very short item
-    only matches an equally short document.  Null and empty texts match nothing.
+    Texts are compared as lower-cased runs of letters and digits.  An item of
+    fewer than ``words`` words is one shingle of them all, and is looked for among
+    the documents' runs of its own length.  Null and empty texts match nothing.
     Repeated document or item ids count as one text holding all their shingles.
     """
     doc_words, item_words = _words(F.col(text)), _words(F.col(item_text))
@@ -101,9 +101,15 @@ def contained_items(
     if ceiling is None:  # no item has a word
         ceiling = -(2**63)
 
+    # at most ``words - 1`` lengths
+    counted = items.select(F.size(item_words).alias("n")).where((F.col("n") > 0) & (F.col("n") < words))
+    lengths = [words, *(r["n"] for r in counted.distinct().collect())]
+
+    def runs(column: Column, make) -> Column:
+        return F.flatten(F.array(*[_shingles(column, n, make) for n in lengths])) if lengths[1:] else _shingles(column, words, make)
+
     def run_hashes(column: Column) -> Column:
-        hashes = _shingles(column, words, F.xxhash64)
-        return F.filter(hashes, lambda h: h <= F.lit(ceiling))
+        return F.filter(runs(column, F.xxhash64), lambda h: h <= F.lit(ceiling))
 
     candidates = kept(
         texts.select("doc_id", _words(F.col("text")).alias("words"))
@@ -115,7 +121,7 @@ def contained_items(
     suspects = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     shared = (
         suspects.select("doc_id", _words(F.col("text")).alias("words"))
-        .select("doc_id", F.explode(_shingles(F.col("words"), words, _as_text)).alias("run"))
+        .select("doc_id", F.explode(runs(F.col("words"), _as_text)).alias("run"))
         .join(wanted.select("run", "item_id"), "run")
         .distinct()
         .groupBy("doc_id", "item_id")
