@@ -152,12 +152,15 @@ def _common(table: DataFrame, most: int) -> pa.Table:
     return short.where(level >= F.lit(float(lowest))).toArrow().combine_chunks()
 
 
-def _first_sums(docs: DataFrame, common: pa.Table, groups: int) -> DataFrame:
-    """Per document: its sums over the common words, and its other words with their counts."""
+def _first_sums(docs: DataFrame, common: pa.Table, groups: int, tokens: float) -> DataFrame:
+    """Per document: its sums over the common words, and its other words with their counts.
+
+    Counts are taken relative to ``tokens``.
+    """
     n = common.column("n").to_numpy()
     logs = common.column("logs").combine_chunks().flatten().to_numpy().reshape(-1, groups)
-    # per word: seen in training, log10(count + 1), log probabilities; the last row is for all other words
-    values = np.vstack([np.column_stack([n > 0, np.log10(n + 1.0), logs]), np.zeros(groups + 2)])
+    # per word: seen in training, log10 of its share, log probabilities; the last row is for all other words
+    values = np.vstack([np.column_stack([n > 0, np.log10((n + 1.0) / tokens), logs]), np.zeros(groups + 2)])
     shared = docs.sparkSession.sparkContext.broadcast((common.column("word").combine_chunks(), values))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +172,7 @@ def _first_sums(docs: DataFrame, common: pa.Table, groups: int) -> DataFrame:
                 distinct = max(len(words), 1)
                 place = pc.fill_null(pc.index_in(words, known), len(known)).to_numpy()
                 at = place[which]
-                sums = [np.bincount(owner, values[:, v][at], count) for v in range(values.shape[1])]
+                sums = [np.bincount(owner, values[:, v][at], count).astype(float) for v in range(values.shape[1])]
                 other = np.flatnonzero(at == len(known))
                 pairs, times = np.unique(owner[other].astype(np.int64) * len(words) + which[other], return_counts=True)
                 ends = np.searchsorted(pairs, np.arange(count + 1) * distinct).astype(np.int32)
@@ -235,10 +238,11 @@ def score_documents(
     known = _Groups(words, documents)
     lattice = _fit_pieces(words, PieceLattice.from_file(vocabulary_file, len(documents)), rounds)
     table = kept(_word_table(words, lattice, known))
-    first = kept(_first_sums(rows, _common(table, common_words), len(documents)))
+    tokens = float(known.train_tokens + known.vocabulary + 1)
+    first = kept(_first_sums(rows, _common(table, common_words), len(documents), tokens))
 
     names = [f"sum{v}" for v in range(len(documents) + 2)]
-    of_word = [(F.col("n") > 0).cast("double"), F.log10(F.col("n") + 1), *[F.col("logs")[g] for g in range(len(documents))]]
+    of_word = [(F.col("n") > 0).cast("double"), F.log10((F.col("n") + 1) / tokens), *[F.col("logs")[g] for g in range(len(documents))]]
     rare = first.select("row", F.explode("rare").alias("rare")).select("row", "rare.word", "rare.times")
     rest = (
         rare.join(table, "word")
@@ -266,6 +270,6 @@ def score_documents(
         n_tokens.cast("long").alias("n_tokens"),
         (F.round(seen) + int(all_documents > 0)).cast("long").alias("n_known"),
         F.lit(known.train_tokens).cast("long").alias("train_tokens"),
-        (base + math.log10(all_documents + 1) - n_tokens * math.log10(known.train_tokens + known.vocabulary + 1)).alias("base_score"),
+        (base + math.log10((all_documents + 1) / tokens)).alias("base_score"),
         (total / math.log(10)).alias("score"),
     )

@@ -64,20 +64,24 @@ def test_urls_follow_the_longest_fitting_rule(spark):
 
 
 def test_contained_items_match_brute_force(spark):
-    items = [prose(n, size) for n, size in enumerate((5, 6, 15, 40, 57))] + ["tiny item", None, ""]
+    items = [prose(n, size) for n, size in enumerate((5, 6, 15, 40, 57))] + ["tiny item", None, "", "three Short words"]
     cut = items[3].split()
     texts = [*ODD, "tiny item", *[f"{prose(90 + n, 300)} {t}. {prose(70 + n)}" for n, t in enumerate(items[:5])],
-             " ".join([*cut[:20], "changed", *cut[21:]]), " ".join(cut[:20])]
+             " ".join([*cut[:20], "changed", *cut[21:]]), " ".join(cut[:20]),
+             f"{prose(80)} the three, short WORDS {prose(81)}", "three short", f"{prose(82)} a tiny item"]
 
-    def runs(text):
-        words = "".join(c.lower() if c.isalnum() else " " for c in text or "").split()
-        return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+    def split(text):
+        return "".join(c.lower() if c.isalnum() else " " for c in text or "").split()
+
+    def runs(text, size=5):
+        words = split(text)
+        return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} if words else set()
 
     expected = {
         (d, i)
         for d, text in enumerate(texts)
         for i, item in enumerate(items)
-        if (own := runs(item)) and len(own & runs(text)) >= 0.8 * len(own) - 1e-9
+        if (own := runs(item)) and len(own & runs(text, min(5, len(split(item))))) >= 0.8 * len(own) - 1e-9
     }
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = decontaminate.contained_items(documents(spark, texts), benchmark).collect()
@@ -143,6 +147,17 @@ def test_nearest_vectors(spark):
     assert vector_graph.nearest_vectors(table.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
 
 
+def test_near_equal_vectors_are_told_apart(spark):
+    # fifty scaled copies that differ by less than single precision can tell
+    draw = np.random.default_rng(5)
+    base, noise = draw.normal(size=8), draw.normal(size=(50, 8))
+    vectors = np.vstack([base, base * np.linspace(1, 9, 50)[:, None] + noise * 1e-7, draw.normal(size=(40, 8))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = vector_graph.nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    scores = vectors[1:] @ base / np.linalg.norm(vectors[1:], axis=1) / np.linalg.norm(base)
+    assert [r.score for r in got] == pytest.approx(sorted(scores, reverse=True)[:5], abs=1e-15)
+
+
 def test_quality_on_held_out_rows(spark):
     texts = [prose(n, 40) if n % 3 else " ".join(w + "!!" for w in prose(n, 40).upper().split()) for n in range(400)]
     docs = documents(spark, [*texts, *ODD])
@@ -208,6 +223,12 @@ def test_main_text_of_other_layouts():
         f"<div class='post'>{body}</div><article class='teaser-card'>{short}</article>",
         f"<article class='post'>{body}<article class='comment'>{said}</article></article>",
         f"<article class='post'>{body}<div class='comment-list'>{said}</div></article>",
+        f"<article title='a hidden gem'>{body}</article>",
+        f"<div data-id='menu'><article>{body}</article></div>",
+        f"<form action='/x'><nav><a href='/'>Home</a></nav><article>{body}</article><div class='footer'>us</div></form>",
+        f"<div class='post has-comments'>{body}</div><ol class='commentlist'><li>{said}</li></ol>",
+        f"<main>{body}<div class='comment-thread'>{said}</div></main>",
+        f"<div class='cookiebar'>{said}</div><article>{body}<div class='newsletter-signup-inline'>{said}</div></article>",
     ]
     for page in pages:
         assert main_text.main_text(f"<html><body class='sidebar'>{page}</body></html>") == " ".join(post)
@@ -276,12 +297,23 @@ def test_mix_meets_its_targets(spark):
     assert source_mix.mix_counts(docs.limit(0)).count() == 0
 
 
-def test_mix_makes_up_for_large_documents(spark):
+def test_mix_samples_every_document_systematically(spark):
     texts = [prose(n, 400 if n % 30 == 0 else n % 20 + 1) for n in range(120)]
     docs = documents(spark, texts, ["a", "b", "c"])
-    got = source_mix.mix_counts(docs).join(docs.select("doc_id", "source"), "doc_id")
-    got = got.groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"))
-    assert all(abs(r.taken - r.target) < 25 for r in got.collect())
+    got = source_mix.mix_counts(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
+    for source in "abc":
+        rows = sorted((r for r in got if r.source == source), key=lambda r: (r.size, r.doc_id))
+        target, words = rows[0].target, rows[0].source_size
+        assert abs(sum(r.taken for r in rows) - target) < 0.05 * target
+        # one offset and one rate near the plain one explain all copies
+        explained = False
+        for part in source_mix.RATES:
+            rate = min(target / words * part, 3)
+            ends = np.cumsum([r.copies for r in rows])
+            low = max(e - rate * (i + 1) for i, e in enumerate(ends))
+            high = min(e + 1 - rate * (i + 1) for i, e in enumerate(ends))
+            explained |= low < high + 1e-9
+        assert explained
     alone = source_mix.mix_counts(documents(spark, ["one two three"])).collect()
     assert [r.copies for r in alone] == [1]
 
