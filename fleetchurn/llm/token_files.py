@@ -36,7 +36,7 @@ _MASK = np.uint64((1 << PRECISION) - 1)
 #: UTF-8 bytes of text per partition, and so per file.
 FILE_BYTES = 32 << 20
 #: Words that a worker remembers at least; those not seen since twice as many are forgotten.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 FORMAT = (
     "part int, block int, doc_ids array<long>, lengths array<long>, first_token long, tokens long, crc32 long, "
@@ -222,7 +222,7 @@ def _by_length(texts: list[str | None]) -> Iterator[list[str]]:
     for text in texts:
         group.append(text or "")
         size += len(group[-1])
-        if size > 8_000_000:
+        if size > 4_000_000:
             yield group
             group, size = [], 0
     yield group
