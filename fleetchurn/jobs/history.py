@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetchurn.functions.timeutil import lit_utc_timestamp
+from fleetchurn.functions.timeutil import lit_utc_timestamp, utc_midnight
 from fleetchurn.jobs.inputs import DEFAULT_AS_OF, Inputs
-from fleetchurn.operators import dedup, drift, features, history, observed
+from fleetchurn.operators import dedup, drift, features, graph, history, observed, spending, survival
 from fleetchurn.plans import ingest
 from fleetchurn.plans import observed as observed_plans
 from fleetchurn.sources import raw, schemas
@@ -60,7 +60,21 @@ def customer_feature_changes(
 def cohort_retention(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The share of each month's new customers who still buy in each later month."""
     i = Inputs(spark, source_dir)
-    return history.cohort_retention(i.wide(), i.customers, as_of)
+    months = spending.customer_months(i.purchases, i.cards, i.customers)
+    bought = months.select("customer_id", utc_midnight(F.col("month")).alias("transaction_date_time"))
+    return history.cohort_retention(bought, i.customers, as_of)
+
+
+def spend_drop_months(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The month from which each customer's spending fell, and how clearly."""
+    i = Inputs(spark, source_dir)
+    return spending.spend_drops(i.purchases, i.cards, i.customers, as_of)
+
+
+def card_survival(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """For each customer segment, the share of cards still in use after each number of days."""
+    i = Inputs(spark, source_dir)
+    return survival.survival_by_segment(survival.card_lives(i.cards, as_of), i.customers, list(schemas.ONE_HOT_VALUES))
 
 
 def refresh_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,3 +120,31 @@ def feature_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     old = features_as_known(spark, source_dir, EARLIER_DAY)
     new = Inputs(spark, source_dir).features()
     return drift.population_stability(old, new, schemas.NUMERIC_FEATURES, list(schemas.ONE_HOT_VALUES))
+
+
+def entity_graph_updates(
+    spark: SparkSession, source_dir: str, earlier: _dt.date = EARLIER_DAY
+) -> DataFrame:
+    """What has changed in the entity graph since ``earlier``.
+
+    ``entity_graph_changes`` stores the changes by the step to apply them in; the
+    present graph stays stored for the next comparison.
+    """
+    i = Inputs(spark, source_dir)
+    store = TableStore.for_source(spark, source_dir)
+
+    def entity_graph(purchases: DataFrame, cards: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+        bought = graph.card_products(purchases, cards, customers).checkpoint(eager=True)
+        buyers = graph.buying_customers(bought, customers)
+        return graph.entity_vertices(buyers, bought, i.products, customers), graph.entity_edges(buyers, bought, i.products)
+
+    old = entity_graph(*_tables_as_known(i, earlier))
+    vertices, edges = entity_graph(i.purchases, i.cards, i.customers)
+    new = store.overwrite(vertices, "entity_vertices"), store.overwrite(edges, "entity_edges")
+    return store.overwrite(graph.graph_changes(old, new), "entity_graph_changes", partition_by=["step"]).drop("step")
+
+
+def model_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retrain the observed-churn model with the newer snapshots, and use it if it foresees more."""
+    snapshots = observed_churn_table(spark, source_dir)
+    return observed_plans.promote_better(TableStore.for_source(spark, source_dir), snapshots, SNAPSHOT_DAYS[-2], SNAPSHOT_DAYS[-1])

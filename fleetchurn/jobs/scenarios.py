@@ -50,3 +50,20 @@ def daily_alerts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     if not store.exists(scoring.PREDICTIONS_TABLE):
         churn_predictions(spark, source_dir, now)
     return scoring.daily_alerts(store, as_of if as_of is not None else now.date())
+
+
+def scenario_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many retained customers of each country would look lost as their spending falls."""
+    store = TableStore.for_source(spark, source_dir)
+    features = Inputs(spark, source_dir).features()
+    return scoring.scenario_sweep(features, training.saved_final_model(spark, store, features))
+
+
+def alert_reasons(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
+    """Score the cohort anew, and rank what drives the prediction of each customer found."""
+    run_ts = as_utc_datetime(run_ts) if run_ts is not None else _dt.datetime.now(tz=_dt.timezone.utc)
+    store = TableStore.for_source(spark, source_dir)
+    features = Inputs(spark, source_dir).features().checkpoint(eager=True)
+    model = training.saved_final_model(spark, store, features)
+    predicted = scoring.churn_predictions(store, features, model, run_ts)
+    return scoring.alert_reasons(store, predicted, features, model)

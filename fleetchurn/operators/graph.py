@@ -171,3 +171,54 @@ def rel_type() -> T.StructType:
             T.StructField("target", T.StringType(), True),
         ]
     )
+
+
+def graph_changes(old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """What turns one graph, given as its vertices and edges, into another.
+
+    A created vertex comes with all its properties, an updated one with the new and
+    changed ones, and null for those it lost.  ``step`` gives the order to apply
+    the changes in: vertices are there before their edges come, and go after them.
+    """
+    was_there, is_there = F.bool_or(~F.col("later")), F.bool_or("later")
+
+    def both(before: DataFrame, after: DataFrame) -> DataFrame:
+        return before.withColumn("later", F.lit(False)).unionByName(after.withColumn("later", F.lit(True)))
+
+    def side(later: bool) -> Column:
+        return F.any_value(F.when(F.col("later") == F.lit(later), F.col("properties")), ignoreNulls=True)
+
+    none = F.create_map().cast("map<string,string>")
+    vertices = both(old[0], new[0]).groupBy("entity_type", "entity_id").agg(
+        was_there.alias("was"),
+        is_there.alias("is"),
+        F.coalesce(side(False), none).alias("before"),
+        F.coalesce(side(True), none).alias("after"),
+    )
+    changed = F.map_filter("after", lambda name, value: ~value.eqNullSafe(F.col("before")[name]))
+    lost = F.map_filter("before", lambda name, value: ~F.map_contains_key(F.col("after"), name))
+    lost = F.transform_values(lost, lambda name, value: F.lit(None).cast("string"))
+    kind = F.when(~F.col("was"), "create").when(~F.col("is"), "delete").otherwise("update")
+    absent = F.lit(None).cast("string")
+    vertex_changes = vertices.select(
+        kind.alias("change"),
+        "entity_type",
+        "entity_id",
+        absent.alias("relationship"),
+        absent.alias("target_type"),
+        absent.alias("target_id"),
+        F.when(F.col("is"), F.map_concat(changed, lost)).otherwise(none).alias("properties"),
+        F.when(F.col("is"), 1).otherwise(4).alias("step"),
+    ).where((F.col("change") != "update") | (F.size("properties") > 0))
+    edges = both(old[1], new[1]).groupBy("src_type", "src_id", "relationship", "dst_type", "dst_id")
+    edge_changes = edges.agg(was_there.alias("was"), is_there.alias("is")).where("was != is").select(
+        kind.alias("change"),
+        F.col("src_type").alias("entity_type"),
+        F.col("src_id").alias("entity_id"),
+        "relationship",
+        F.col("dst_type").alias("target_type"),
+        F.col("dst_id").alias("target_id"),
+        none.alias("properties"),
+        F.when(F.col("is"), 2).otherwise(3).alias("step"),
+    )
+    return vertex_changes.unionByName(edge_changes)

@@ -8,7 +8,7 @@ scoring.  Factors are arguments; nothing here draws them at random.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetchurn.functions.hashing import uniform
@@ -26,6 +26,14 @@ def retained_cohort(features: DataFrame, fraction: float = 0.1, seed: int = 0) -
     )
 
 
+def _closed_cards() -> dict[str, Column]:
+    """The card counts of a customer whose active cards all become inactive."""
+    return {
+        "active_card_count": F.when(F.col("active_card_count").isNotNull(), F.lit(0)).cast("bigint"),
+        "inactive_card_count": (F.col("total_card_count") - F.col("suspended_card_count")).cast("bigint"),
+    }
+
+
 def _segment(cohort: DataFrame, country: str, fraction: float, seed: int) -> DataFrame:
     return cohort.filter(
         (F.col("registered_country") == F.lit(country))
@@ -49,9 +57,30 @@ def segment_decline(
         (F.col("avg_mnthly_txn_value") - F.lit(value_cut) * F.col("avg_mnthly_txn_value")).alias("avg_mnthly_txn_value"),
         (F.col("avg_mnthly_txn_count") - F.lit(count_cut) * F.col("avg_mnthly_txn_count")).alias("avg_mnthly_txn_count"),
         (F.col("visiting_site_count").cast("double") - F.lit(site_cut) * F.col("visiting_site_count").cast("double")).alias("visiting_site_count"),
-        F.when(F.col("active_card_count").isNotNull(), F.lit(0)).cast("bigint").alias("active_card_count"),
-        (F.col("total_card_count") - F.col("suspended_card_count")).cast("bigint").alias("inactive_card_count"),
+        *[value.alias(name) for name, value in _closed_cards().items()],
+    )
+
+
+def decline_cases(customers: DataFrame, cuts: list[int], site_cut: float = 0.7) -> DataFrame:
+    """Every customer once per spending cut (in percent) with its cards kept, and once with them closed.
+
+    Adds ``cut_percent``, ``cards_closed`` and ``lost_value``, the monthly spend before the cut.
+    A cut of 0 leaves spending and visits as they are.
+    """
+    left = 1 - F.col("cut_percent") / 100
+    visits = F.col("visiting_site_count").cast("double")
+    cases = (
+        customers.withColumn("lost_value", F.coalesce("avg_mnthly_txn_value", F.lit(0.0)))
+        .withColumn("cut_percent", F.explode(F.array(*[F.lit(cut) for cut in cuts])))
+        .withColumn("cards_closed", F.explode(F.array(F.lit(False), F.lit(True))))
     )
+    changed = {
+        "avg_mnthly_txn_value": F.col("avg_mnthly_txn_value") * left,
+        "avg_mnthly_txn_count": F.col("avg_mnthly_txn_count") * left,
+        "visiting_site_count": F.when(F.col("cut_percent") == 0, visits).otherwise(visits - F.lit(site_cut) * visits),
+    }
+    closed = {name: F.when(F.col("cards_closed"), value).otherwise(F.col(name)) for name, value in _closed_cards().items()}
+    return cases.withColumns(changed | closed)
 
 
 def segment_growth(

@@ -19,6 +19,8 @@ from fleetchurn.sources.store import TableStore
 
 OBSERVED_TABLE = "observed_churn"
 OBSERVED_MODEL = "observed_churn_model"
+MODEL_IN_USE = "observed_churn_model_in_use"
+REPLACED_MODEL = "observed_churn_model_replaced"
 
 
 def fit_observed(train: DataFrame) -> PipelineModel:
@@ -51,3 +53,42 @@ def backtest(store: TableStore, snapshots: DataFrame, test_day) -> DataFrame:
     )
     store.overwrite(report.coalesce(1), "observed_churn_metrics")
     return scored
+
+
+def promote_better(store: TableStore, snapshots: DataFrame, newer_day, test_day) -> DataFrame:
+    """Compare the model of the snapshots before ``newer_day`` with one that also knows those up to ``test_day``.
+
+    Both foretell the customers of ``test_day``.  What is in use stays so until the
+    comparison is finished, and the first model is put in use if there is none.  If the
+    second has the greater ROC AUC, it takes over in the same commit that keeps the
+    first as the replaced one.  Rows of one class alone train no model and have no ROC AUC.
+    """
+    day = F.col("snapshot_date")
+    test = snapshots.where(day == lit_date(test_day))
+    test_rows = test.count()
+    found, paths = {}, {}
+    for name, until in (("current", newer_day), ("retrained", test_day)):
+        train = snapshots.where(day < lit_date(until))
+        classes = {r["stopped_buying"]: r["count"] for r in train.groupBy("stopped_buying").count().collect()}
+        auc = None
+        if len(classes) == 2:
+            model = fit_observed(train)
+            paths[name] = store.new_path(MODEL_IN_USE)
+            model.save(paths[name])
+            if name == "current" and not store.exists(MODEL_IN_USE):
+                store.commit([(MODEL_IN_USE, paths[name], "overwrite")])
+            scored = models.churn_probability(model, test)
+            auc = metrics.roc_auc_value(scored.select(F.col("stopped_buying").alias("label"), F.col("probability").alias("score")))
+        found[name] = (sum(classes.values()), test_rows, auc)
+    old, new = found["current"][2], found["retrained"][2]
+    better = new is not None and (old is None or new > old)
+    chosen = "retrained" if better else "current"
+    entries = [(MODEL_IN_USE, paths[chosen], "overwrite")] if chosen in paths else []
+    if better and "current" in paths:
+        entries.append((REPLACED_MODEL, paths["current"], "overwrite"))
+    if entries:
+        store.commit(entries)
+    rows = [(name, *values, name == chosen) for name, values in found.items()]
+    return store.spark.createDataFrame(
+        rows, "model string, train_rows bigint, test_rows bigint, roc_auc double, in_use boolean"
+    )

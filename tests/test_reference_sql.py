@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 import fleetchurn.jobs as jobs_pkg
-from fleetchurn.jobs import customers, graph, loading, modelling, profiling, reports, scenarios
+from fleetchurn.jobs import customers, graph, history, loading, modelling, profiling, reports, scenarios
 
 from .compare import assert_same_rows, duckdb_result
 
-JOB_MODULES = [customers, reports, profiling, modelling, scenarios, graph, loading]
+JOB_MODULES = [customers, reports, profiling, modelling, scenarios, graph, loading, history]
 SQL_FILES = sorted(Path(jobs_pkg.__file__).parent.glob("*.sql"))
 
 
