@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,15 +97,10 @@ def refresh_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def observed_churn_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers as known on past days, labelled by whether they bought in the months after; stored for training."""
     i = Inputs(spark, source_dir)
-    later = observed.later_buyers(i.purchases, i.cards, i.customers, SNAPSHOT_DAYS, BUYING_WINDOW).checkpoint()
-    snapshots = []
-    for day in SNAPSHOT_DAYS:
-        purchases, cards, customers = _tables_as_known(i, day)
-        known = features.customer_features(purchases, cards, customers, day)
-        recent = observed.recent_buyers(purchases, cards, day, BUYING_WINDOW)
-        snapshots.append(observed.labelled_snapshot(known, recent, later, day))
+    totals = observed.customer_snapshots(i.purchases, i.cards, SNAPSHOT_DAYS, BUYING_WINDOW)
+    customers = {day: _tables_as_known(i, day)[2] for day in SNAPSHOT_DAYS}
     store = TableStore.for_source(spark, source_dir)
-    return store.overwrite(reduce(DataFrame.unionByName, snapshots), observed_plans.OBSERVED_TABLE)
+    return store.overwrite(observed.labelled_snapshots(totals, customers), observed_plans.OBSERVED_TABLE)
 
 
 def observed_churn_backtest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetchurn.functions.timeutil import lit_date, lit_utc_timestamp
+from fleetchurn.functions.timeutil import lit_date, lit_utc_timestamp, utc_midnight
+from fleetchurn.operators.features import (
+    IMPORTANCE_TERMS,
+    card_site_activity,
+    customer_profile,
+    customer_totals,
+    importance_inputs,
+    importance_score_column,
+    minmax_bounds,
+    with_derived,
+)
+from fleetchurn.sources.schemas import ACTIVE, FEATURE_COLUMNS
 
 
 def _bought_between(start: _dt.date, days: int) -> Column:
@@ -17,35 +29,68 @@ def _bought_between(start: _dt.date, days: int) -> Column:
     return F.coalesce((at >= lit_utc_timestamp(start)) & (at < lit_utc_timestamp(end)), F.lit(False))
 
 
-def recent_buyers(purchases: DataFrame, cards: DataFrame, day: _dt.date, window: int) -> DataFrame:
-    """``customer_id, recent_txn_count``: purchases in the ``window`` days before ``day``, per buying customer.
+def customer_snapshots(purchases: DataFrame, cards: DataFrame, days: list[_dt.date], window: int) -> DataFrame:
+    """Each customer's totals as known at the start of each of ``days``, and what it bought around that day.
 
-    Purchases are counted per card before the cards' owners join them.
+    ``recent_txn_count`` counts the known purchases made in the ``window`` days before;
+    ``bought_later`` tells of any purchase, known then or not, in the ``window`` days
+    from the day on.  A card updated since had been active.  All days come from one pass
+    over the purchases, which are summed up per card and site first.
     """
-    recent = purchases.where(_bought_between(day - _dt.timedelta(days=window), window))
-    per_card = recent.groupBy("card_id").agg(F.count(F.lit(1)).alias("n"))
-    owners = cards.select("card_id", "customer_id").where(F.col("customer_id").isNotNull())
-    return per_card.join(owners, "card_id").groupBy("customer_id").agg(F.sum("n").alias("recent_txn_count"))
+    days = sorted(days)
+    loaded = F.col("insert_timestamp")
+    known_from = F.coalesce(*[F.when(loaded < lit_utc_timestamp(day), lit_date(day)) for day in days], lit_date(_dt.date.max))
 
+    def days_where(condition) -> Column:
+        return F.array_compact(F.array(*[F.when(condition(day), lit_date(day)) for day in days]))
+
+    dated = purchases.withColumns(
+        {
+            "known_from": known_from,
+            "recent_on": days_where(lambda day: _bought_between(day - _dt.timedelta(days=window), window)),
+            "later_on": days_where(lambda day: _bought_between(day, window)),
+        }
+    )
+    owners = cards.where(F.col("customer_id").isNotNull()).select(
+        "card_id", "customer_id", "card_status", F.col("insert_timestamp").alias("card_loaded"), F.col("update_timestamp").alias("card_updated")
+    )
+    activity = card_site_activity(dated, "known_from", "recent_on", "later_on").join(owners, "card_id")
+    # on any day, the card's earliest known row is among those known
+    first = F.row_number().over(Window.partitionBy("card_id").orderBy("known_from")) == 1
+    day = F.col("snapshot_date")
+    midnight = utc_midnight(day)
+    known = (F.col("known_from") <= day) & F.coalesce(F.col("card_loaded") < midnight, F.lit(False))
+    status = F.when(F.col("card_updated") < midnight, F.col("card_status")).otherwise(F.lit(ACTIVE))
+    return (
+        activity.withColumn("first_of_card", first)
+        .withColumn("snapshot_date", F.explode(F.array(*[lit_date(day) for day in days])))
+        .withColumns({"known": known, "later": F.array_contains("later_on", day), "card_status": status})
+        .where(F.col("known") | F.col("later"))
+        .groupBy("snapshot_date", "customer_id")
+        .agg(
+            *customer_totals(F.col("known")),
+            F.sum(F.when(F.col("known") & F.array_contains("recent_on", day), F.col("txn_count"))).alias("recent_txn_count"),
+            F.max("later").alias("bought_later"),
+        )
+        .where(F.col("total_txn_count") > 0)
+    )
 
-def later_buyers(purchases: DataFrame, cards: DataFrame, customers: DataFrame, days: list[_dt.date], window: int) -> DataFrame:
-    """``snapshot_date, customer_id`` of the known customers who bought in the ``window`` days from each day on."""
-    after = F.array_compact(F.array(*[F.when(_bought_between(day, window), lit_date(day)) for day in days]))
-    per_card = purchases.select("card_id", F.explode(after).alias("snapshot_date")).distinct()
-    known = cards.select("card_id", "customer_id").join(customers.select("customer_id"), "customer_id", "left_semi")
-    return per_card.join(known, "card_id").select("snapshot_date", "customer_id").distinct()
 
+def labelled_snapshots(totals: DataFrame, customers: dict[_dt.date, DataFrame]) -> DataFrame:
+    """The customers who had bought recently on each day, with their features then and whether they stopped.
 
-def labelled_snapshot(features: DataFrame, recent: DataFrame, later: DataFrame, day: _dt.date) -> DataFrame:
-    """The customers of a day's feature table who had bought recently, with whether they then stopped."""
-    bought = later.where(F.col("snapshot_date") == lit_date(day)).select("customer_id", F.lit(0).alias("bought"))
+    ``customers`` holds the customers as known on each day.  Importance is scaled
+    over all buying customers of its day.
+    """
+    profiles = [customer_profile(known).withColumn("snapshot_date", lit_date(day)) for day, known in customers.items()]
+    joined = reduce(DataFrame.unionByName, profiles).join(totals, ["snapshot_date", "customer_id"])
+    base = importance_inputs(with_derived(joined, F.col("snapshot_date"))).checkpoint(eager=True)
+    scored = []
+    for day in customers:
+        rows = base.where(F.col("snapshot_date") == lit_date(day))
+        scored.append(rows.withColumn("importance_score", importance_score_column(minmax_bounds(rows, IMPORTANCE_TERMS))))
     return (
-        features.join(recent, "customer_id")
-        .join(bought, "customer_id", "left")
-        .select(
-            lit_date(day).alias("snapshot_date"),
-            *features.columns,
-            "recent_txn_count",
-            F.coalesce("bought", F.lit(1)).alias("stopped_buying"),
-        )
+        reduce(DataFrame.unionByName, scored)
+        .where(F.col("recent_txn_count") > 0)
+        .select("snapshot_date", *FEATURE_COLUMNS, "recent_txn_count", (~F.col("bought_later")).cast("int").alias("stopped_buying"))
     )

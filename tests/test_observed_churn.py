@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetchurn.jobs import history as jobs
 from fleetchurn.operators import drift, importance
+from fleetchurn.operators import observed as observed_churn
 from fleetchurn.plans import observed, training
 from fleetchurn.sources import schemas
 from fleetchurn.sources.store import TableStore
@@ -121,3 +122,19 @@ def test_unused_features_have_no_drop(spark, sf01):
         if not any(n == feature or n.startswith(feature + "_") for n in used):
             assert row.auc_drop == 0.0
     assert min(drivers.values(), key=lambda r: r.driver_rank).auc_drop > 0.05
+
+
+def test_a_card_closed_later_was_active_and_unloaded_cards_count_only_for_the_label(spark):
+    day = jobs.SNAPSHOT_DAYS[0]
+    late = dt.datetime.combine(day, dt.time())
+    cards = [card("k1", "a", "Inactive", update_timestamp=late), card("k2", "a", "Inactive", insert_timestamp=late, update_timestamp=late)]
+    purchases = [
+        _bought("1", "k1", dt.datetime(2024, 12, 1)),
+        _bought("2", "k1", dt.datetime(2024, 12, 2)),
+        _bought("3", "k2", dt.datetime(2024, 12, 3)),
+        _bought("4", "k2", dt.datetime(2025, 1, 3)),
+    ]
+    totals = observed_churn.customer_snapshots(frame(spark, purchases, schemas.TRANSACTIONS), frame(spark, cards, schemas.CARDS), [day], 90)
+    row = totals.collect()
+    assert [(r.total_txn_count, r.total_card_count, r.active_card_count, r.inactive_card_count) for r in row] == [(2, 1, 1, 0)]
+    assert [(r.recent_txn_count, r.bought_later) for r in row] == [(2, True)]

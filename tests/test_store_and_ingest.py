@@ -155,3 +155,13 @@ def test_refreshed_features_follow_cards_as_they_are_now(spark, store):
     rebuilt = features.customer_features(first.union(more), new, customers, as_of)
     assert got.collect() == rebuilt.select(*got.columns).collect()
     assert got.first().total_txn_count == 3 and got.first().inactive_card_count == 1
+
+
+@pytest.mark.parametrize("few", [dedup.FEW_REPEATS, 0])
+def test_repeated_deliveries_are_told_from_single_ones(spark, sf001, monkeypatch, few):
+    monkeypatch.setattr(dedup, "FEW_REPEATS", few)
+    records = raw.transactions(spark, sf001)
+    expected = dedup.first_deliveries(records)
+    found = dedup.first_deliveries_of_many(records)
+    assert found.count() == expected.count() < records.count()
+    assert found.exceptAll(expected).isEmpty()
