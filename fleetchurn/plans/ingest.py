@@ -82,18 +82,19 @@ def append_new_records(store: TableStore, records: DataFrame, table: str, tag: s
     Purchases already stored are skipped, unless the record here was delivered
     before the stored one: then it takes its place.
     """
-    fresh = dedup.first_deliveries(records).select(*schemas.TRANSACTION_COLUMNS)
+    fresh = dedup.first_deliveries_of_many(records).select(*schemas.TRANSACTION_COLUMNS)
     if not store.exists(table):
         store.append(fresh, table, tag=tag)
         return
     stored = store.read(table, schemas.TRANSACTIONS)
+    fresh, seen = dedup.apart_from(fresh, stored)
     known = stored.select("transaction_id", F.col("insert_timestamp").alias("_stored_at"))
-    news = fresh.join(known, "transaction_id", "left").where(
+    news = seen.join(known, "transaction_id", "left").where(
         F.col("_stored_at").isNull() | (F.col("insert_timestamp") < F.col("_stored_at"))
     )
     news = news.checkpoint(eager=True)
     older = news.where(F.col("_stored_at").isNotNull()).select("transaction_id")
-    news = news.select(*schemas.TRANSACTION_COLUMNS)
+    news = fresh.unionByName(news.select(*schemas.TRANSACTION_COLUMNS))
     if older.isEmpty():
         store.append(news, table, tag=tag)
     else:

@@ -165,3 +165,5 @@ def test_repeated_deliveries_are_told_from_single_ones(spark, sf001, monkeypatch
     found = dedup.first_deliveries_of_many(records)
     assert found.count() == expected.count() < records.count()
     assert found.exceptAll(expected).isEmpty()
+    new, perhaps = dedup.apart_from(expected, records.limit(5))
+    assert new.count() + perhaps.count() == expected.count() and perhaps.count() >= (5 if few else expected.count())
