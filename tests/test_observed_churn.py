@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetchurn.jobs import history as jobs
-from fleetchurn.operators import drift, importance
+from fleetchurn.operators import drift, importance, metrics
 from fleetchurn.operators import observed as observed_churn
 from fleetchurn.plans import observed, training
 from fleetchurn.sources import schemas
@@ -138,3 +138,12 @@ def test_a_card_closed_later_was_active_and_unloaded_cards_count_only_for_the_la
     row = totals.collect()
     assert [(r.total_txn_count, r.total_card_count, r.active_card_count, r.inactive_card_count) for r in row] == [(2, 1, 1, 0)]
     assert [(r.recent_txn_count, r.bought_later) for r in row] == [(2, True)]
+
+
+def test_areas_of_all_groups_equal_those_of_each(spark):
+    rows = [(f"g{i % 3}" if i % 3 else None, i * 7 % 5 / 5, int(i * 11 % 13 > 5)) for i in range(90)] + [("one class", 0.5, 1)]
+    scored = spark.createDataFrame(rows, "name string, score double, label int")
+    areas = metrics.roc_auc_by_group(scored, "name")
+    assert set(areas) == {None, "g1", "g2", "one class"} and areas["one class"] is None
+    for name in (None, "g1", "g2"):
+        assert areas[name] == pytest.approx(metrics.roc_auc_value(scored.where(F.col("name").eqNullSafe(F.lit(name)))), abs=1e-12)
