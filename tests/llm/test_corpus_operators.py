@@ -147,6 +147,14 @@ def test_nearest_vectors(spark):
     assert vector_graph.nearest_vectors(table.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
 
 
+def test_every_point_is_linked_to_its_nearest():
+    points = np.random.default_rng(3).normal(size=(3000, 64)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    near = points @ points.T
+    np.fill_diagonal(near, -1)
+    assert (vector_graph.build_graph(points) == near.argmax(axis=1)[:, None]).any(axis=1).all()
+
+
 def test_near_equal_vectors_are_told_apart(spark):
     # fifty scaled copies that differ by less than single precision can tell
     draw = np.random.default_rng(5)
