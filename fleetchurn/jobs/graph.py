@@ -33,7 +33,8 @@ def export_entities_json(spark: SparkSession, source_dir: str) -> DataFrame:
     # one pass over the purchases serves both the features and the (card, product) rows
     per_product = features.card_site_activity(i.purchases, "product_name")
     activity = features.owned_activity(per_product, i.cards, i.customers).checkpoint(eager=True)
-    base = features.base_features(activity, i.customers, DEFAULT_AS_OF).checkpoint(eager=True)
+    per_card = features.activity_per_card(activity, "customer_id", "card_status")
+    base = features.base_features(per_card, i.customers, DEFAULT_AS_OF).checkpoint(eager=True)
     table = features.add_importance_score(base)
     card_products = activity.select("customer_id", "card_id", "card_status", "product_name").distinct()
     vertices = graph.entity_vertices(table, card_products, i.products, i.customers)

@@ -98,9 +98,8 @@ def observed_churn_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers as known on past days, labelled by whether they bought in the months after; stored for training."""
     i = Inputs(spark, source_dir)
     totals = observed.customer_snapshots(i.purchases, i.cards, SNAPSHOT_DAYS, BUYING_WINDOW)
-    customers = {day: _tables_as_known(i, day)[2] for day in SNAPSHOT_DAYS}
     store = TableStore.for_source(spark, source_dir)
-    return store.overwrite(observed.labelled_snapshots(totals, customers), observed_plans.OBSERVED_TABLE)
+    return store.overwrite(observed.labelled_snapshots(totals, i.raw_customers), observed_plans.OBSERVED_TABLE)
 
 
 def observed_churn_backtest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ def refresh_features(
     activity = delta.groupBy(*_KEYS).agg(*[F.sum(c).alias(c) for c in features.ACTIVITY_SUMS])
     activity_path = store.write_files(activity, ACTIVITY_TABLE)
     activity = spark.read.parquet(activity_path)
-    base = features.base_features(features.owned_activity(activity, cards, customers), customers, as_of)
+    base = features.base_features(
+        features.owned_activity(features.activity_per_card(activity), cards, customers), customers, as_of
+    )
     base_path = store.write_files(base, FEATURES_TABLE + "_base")
     table = features.add_importance_score(spark.read.parquet(base_path))
     features_path = store.write_files(table, FEATURES_TABLE)

@@ -147,3 +147,17 @@ def test_areas_of_all_groups_equal_those_of_each(spark):
     assert set(areas) == {None, "g1", "g2", "one class"} and areas["one class"] is None
     for name in (None, "g1", "g2"):
         assert areas[name] == pytest.approx(metrics.roc_auc_value(scored.where(F.col("name").eqNullSafe(F.lit(name)))), abs=1e-12)
+
+
+def test_snapshots_shuffle_purchases_once(spark):
+    days = jobs.SNAPSHOT_DAYS
+    purchases = frame(spark, [_bought("1", "k1", dt.datetime(2024, 12, 1))], schemas.TRANSACTIONS)
+    cards = frame(spark, [card("k1", "a", "Active")], schemas.CARDS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = observed_churn.customer_snapshots(purchases, cards, days, 90)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # purchases by card, cards by card, and the cards' totals by customer
+    assert plan.count("Exchange hashpartitioning") == 3
