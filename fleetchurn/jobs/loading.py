@@ -100,5 +100,8 @@ def incremental_customer_features(spark: SparkSession, source_dir: str, cutoff=I
 def churn_refresh_run(spark: SparkSession, source_dir: str, run_ts=None) -> DataFrame:
     """Run the whole refresh for today, or continue a run that stopped."""
     store = _store(spark, source_dir)
-    model = training.saved_final_model(spark, store, Inputs(spark, source_dir).features())
+    # only a first run needs features before the refresh builds them: to train the model
+    if not store.exists(training.FINAL_MODEL):
+        training.churn_model_training(store, Inputs(spark, source_dir).features())
+    model = training.load_model(store)
     return refresh.churn_refresh_run(spark, source_dir, store, model, run_ts=run_ts)

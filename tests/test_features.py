@@ -77,3 +77,16 @@ def test_stage_score_matches_exactly(spark):
     df = spark.createDataFrame([("decline",), ("stable",), ("growing",), ("Growing",), (" stable",), (None,)], "s string")
     got = [r[0] for r in df.select(features.company_stage_score(F.col("s"))).collect()]
     assert got == [1, 2, 3, 0, 0, 0]
+
+
+def test_features_from_wide_rows_shuffle_purchases_once(spark):
+    customers, cards, purchases = feature_fixture(spark)
+    w = wide.transaction_wide(purchases, cards, customers).checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = features.base_features(features.activity_from_wide(w), customers, AS_OF)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # purchases by card, the cards' totals by customer, and the customers
+    assert plan.count("Exchange hashpartitioning") == 3
