@@ -161,3 +161,9 @@ def test_snapshots_shuffle_purchases_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # purchases by card, cards by card, and the cards' totals by customer
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_steps_too_long_for_the_jvm_compiler_are_split(spark, sf001):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    jobs.observed_churn_table(spark, sf001)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
