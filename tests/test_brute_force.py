@@ -108,6 +108,20 @@ def test_halving_keeps_the_best_third(spark, data):
     assert all(auc == pytest.approx(every[json.dumps(s)]) for s, number, auc in found if number == 2)
 
 
+def test_search_gives_each_task_many_customers(spark, monkeypatch):
+    tasks = []
+
+    def scores(classifier, settings, lengths, parts, folds, parallelism):
+        tasks.append(parts.rdd.getNumPartitions())
+        return [[0.5] for _ in settings]
+
+    monkeypatch.setattr(models, "_scores", scores)
+    for rows in (60_000, 200_000):
+        train = spark.range(0, rows, 1, 12).select(F.col("id").cast("string").alias("customer_id"))
+        models.halving_search(models.decision_tree(), {"maxDepth": [1, 2]}, train)
+    assert tasks == [1, 2]
+
+
 def test_shorter_boosted_models_come_from_one_fit(spark, data):
     _, prepared = data
     train = models.prepared(prepared.prep, models.with_weights(prepared.train, "ratio")).cache()
