refresh_reconciliation: read purchases fewer times when loading later batches

Symptom: With 1.25 million purchases the query read 52.3 million rows. Each load batch after the first scanned all delivered purchases seven times, and shuffled the ids and load times of everything stored.
Evidence: Spark's event log showed the de-duplicated batch computed anew for three steps: finding ids in common with the stored table, comparing those, and writing the rest.
Fix: One count of id hashes over the batch and the stored table now finds every purchase that comes twice or is stored already. Only these are de-duplicated and compared; all others are written straight from one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1170 -> 957 s, shuffle 5.81 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 22.44 -> 15.05 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 285 MB; at 6 GB of input CPU 4621 -> 3363 s, shuffle 37.31 -> 31.00 GB, spill 0.00 -> 0.00 GB, read 134.53 -> 90.17 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 874 -> 570 MB; with hot keys, at 1 GB of input CPU 1227 -> 870 s, shuffle 5.54 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 21.71 -> 14.53 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 285 MB.

@@ -82,14 +82,18 @@ def append_new_records(store: TableStore, records: DataFrame, table: str, tag: s
     Purchases already stored are skipped, unless the record here was delivered
     before the stored one: then it takes its place.
     """
-    fresh = dedup.first_deliveries_of_many(records).select(*schemas.TRANSACTION_COLUMNS)
     if not store.exists(table):
+        fresh = dedup.first_deliveries_of_many(records).select(*schemas.TRANSACTION_COLUMNS)
         store.append(fresh, table, tag=tag)
         return
     stored = store.read(table, schemas.TRANSACTIONS)
-    fresh, seen = dedup.apart_from(fresh, stored)
-    known = stored.select("transaction_id", F.col("insert_timestamp").alias("_stored_at"))
-    news = seen.join(known, "transaction_id", "left").where(
+    records = records.where(F.col("transaction_id").isNotNull()).select(*schemas.TRANSACTION_COLUMNS)
+    # most purchases come once and are new; only the others are shuffled and compared
+    shared = dedup.shared_ids(records, stored)
+    fresh, seen = dedup.apart_from(records, stored, shared)
+    _, known = dedup.apart_from(stored, records, shared)
+    known = known.select("transaction_id", F.col("insert_timestamp").alias("_stored_at"))
+    news = dedup.first_deliveries(seen).join(known, "transaction_id", "left").where(
         F.col("_stored_at").isNull() | (F.col("insert_timestamp") < F.col("_stored_at"))
     )
     news = news.checkpoint(eager=True)

@@ -167,3 +167,37 @@ def test_repeated_deliveries_are_told_from_single_ones(spark, sf001, monkeypatch
     assert found.exceptAll(expected).isEmpty()
     new, perhaps = dedup.apart_from(expected, records.limit(5))
     assert new.count() + perhaps.count() == expected.count() and perhaps.count() >= (5 if few else expected.count())
+
+
+def test_later_loads_compare_only_repeated_and_stored_purchases(spark, store):
+    from datetime import datetime
+
+    schema = ingest.schemas.TRANSACTIONS
+    stored = spark.createDataFrame([_delivery("a", datetime(2025, 1, 2)), _delivery("b", datetime(2025, 1, 2))], schema)
+    # made-up second load: new purchases once and twice, stored ones delivered again or before, and one without an id
+    later = [
+        _delivery("c", datetime(2025, 1, 5)),
+        _delivery("d", datetime(2025, 1, 6)), _delivery("d", datetime(2025, 1, 5), amount=7),
+        _delivery("d", datetime(2025, 1, 5), amount=7),
+        _delivery("a", datetime(2025, 1, 5), amount=8),
+        _delivery("b", datetime(2025, 1, 1), amount=9), _delivery("b", datetime(2025, 1, 7)),
+        _delivery(None, datetime(2025, 1, 5)),
+    ]
+    later = spark.createDataFrame(later, schema)
+    alone, perhaps = dedup.apart_from(later.where("transaction_id is not null"), stored)
+    assert [r.transaction_id for r in alone.collect()] == ["c"]
+    assert sorted(r.transaction_id for r in perhaps.collect()) == ["a", "b", "b", "d", "d", "d"]
+    ingest.append_new_records(store, stored, "t", "first")
+    ingest.append_new_records(store, later, "t", "second")
+    expected = [("a", 100), ("b", 9), ("c", 100), ("d", 7)]
+    assert sorted((r.transaction_id, r.transaction_amount) for r in store.read("t").collect()) == expected
+
+
+def test_later_loads_write_their_records_from_one_read(spark, sf001, store, monkeypatch):
+    records, loaded = raw.transactions(spark, sf001), F.col("insert_timestamp")
+    half = records.agg(F.percentile_approx(loaded.cast("double"), 0.5).cast("timestamp")).first()[0]
+    ingest.append_new_records(store, records.where(loaded < F.lit(half)), "t", "first")
+    written = []
+    monkeypatch.setattr(store, "append", lambda rows, *_, **__: written.append(rows))
+    ingest.append_new_records(store, records.where(loaded >= F.lit(half)), "t", "second")
+    assert written[0]._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
