@@ -204,14 +204,19 @@ def transaction_dates(
     seed: int = 0,
     as_of=_dt.date(2026, 1, 1),
     sample_source: DataFrame | None = None,
+    more: list[str] | None = None,
 ) -> DataFrame:
-    """A seeded purchase day (midnight UTC) within the period the card was usable."""
+    """A seeded purchase day (midnight UTC) within the period the card was usable.
+
+    ``more`` are further columns of ``purchases`` to return with it.
+    """
+    more = more or []
     c = cards.select(
         "card_id", F.col("card_status").alias("_status"), F.col("card_start_date").alias("_start"),
         F.col("card_inactive_date").alias("_inactive"), F.col("card_suspend_date").alias("_suspend"),
     )
     j = skew.skew_safe_join(
-        purchases.select("transaction_id", "card_id"), c, "card_id", "transaction_id", "left", sample_source=sample_source
+        purchases.select("transaction_id", "card_id", *more), c, "card_id", "transaction_id", "left", sample_source=sample_source
     )
     status = F.col("_status")
     end = (
@@ -222,4 +227,4 @@ def transaction_dates(
     u = hash32(seed, "txn_date", F.col("transaction_id")) / F.lit(float(2**32))
     day = F.date_add(F.col("_start"), F.floor(u * (F.lit(1) + F.datediff(end, F.col("_start")))).cast("int"))
     midnight = F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
-    return j.select("transaction_id", "card_id", midnight.alias("transaction_date_time"))
+    return j.select("transaction_id", "card_id", midnight.alias("transaction_date_time"), *more)

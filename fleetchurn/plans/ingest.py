@@ -166,7 +166,12 @@ def quarantine_invalid_transactions(
 
 
 def _replace_columns(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
-    """``rows`` with the columns that ``values`` holds for the same ``key`` in place of their own."""
+    """``rows`` with the columns that ``values`` holds for the same ``key`` in place of their own.
+
+    If ``values`` has brought all columns of ``rows`` along, there is nothing to join.
+    """
+    if set(rows.columns) <= set(values.columns):
+        return values.select(*rows.columns)
     new = [c for c in values.columns if c != key]
     return rows.drop(*new).join(values, key).select(*rows.columns)
 
@@ -189,7 +194,9 @@ def dated_transactions(spark: SparkSession, source_dir: str, store: TableStore,
     records = raw.transactions(spark, source_dir)
     purchases = append_transaction_batches(store, records)
     cards = dedup.unique_cards(raw.cards(spark, source_dir))
-    dates = generate.transaction_dates(purchases, cards, seed, as_of, sample_source=records)
     kept = purchases.withColumn(DELIVERED_TIME, F.col("transaction_date_time"))
-    stored = store.overwrite(_replace_columns(kept, dates.drop("card_id"), "transaction_id"), TRANSACTIONS_TABLE)
-    return stored.select(*dates.columns)
+    # the days are derived beside the other columns, as joining them later would shuffle all purchases again
+    more = [c for c in kept.columns if c not in ("transaction_id", "card_id", "transaction_date_time")]
+    dates = generate.transaction_dates(kept, cards, seed, as_of, sample_source=records, more=more)
+    stored = store.overwrite(_replace_columns(kept, dates, "transaction_id"), TRANSACTIONS_TABLE)
+    return stored.select("transaction_id", "card_id", "transaction_date_time")

@@ -101,3 +101,14 @@ def test_dated_purchases_replace_the_stored_ones_until_the_next_load(spark, sf00
     again = ingest.append_transaction_batches(store, records)
     assert again.columns == delivered.columns == store.read("transactions").columns
     assert again.exceptAll(delivered).isEmpty() and delivered.exceptAll(again).isEmpty()
+
+
+def test_dated_purchases_are_joined_to_their_cards_only(spark, sf001, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "store"))
+    delivered = ingest.append_transaction_batches(store, raw.transactions(spark, sf001)).drop("transaction_date_time")
+    written, overwrite = [], store.overwrite
+    monkeypatch.setattr(store, "overwrite", lambda rows, *names: written.append(rows) or overwrite(rows, *names))
+    ingest.dated_transactions(spark, sf001, store)
+    assert written[0]._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    stored = store.read("transactions").select(*delivered.columns)
+    assert stored.exceptAll(delivered).isEmpty() and delivered.exceptAll(stored).isEmpty()
